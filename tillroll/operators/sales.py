@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
+from tillroll.functions.ranking import global_rank
 from tillroll.functions.calendar import WEEKDAY_NAMES, month_start, weekday, weekday_names_table
 from tillroll.functions.stats import money_sum, safe_ratio
 from tillroll.functions.text import is_cancellation
@@ -243,42 +244,27 @@ def purchase_frequency(clean: DataFrame) -> DataFrame:
     ).orderBy("band_order")
 
 
-def pareto_curve(clean: DataFrame, partitions: int | None = None) -> DataFrame:
+def pareto_curve(clean: DataFrame) -> DataFrame:
     """Cumulative revenue share against cumulative customer share.
 
-    A global running sum is computed in two phases so that no task holds all
-    customers: customers are range-partitioned by (revenue desc, id), the
-    partition assignment is frozen, each partition's totals give offsets
-    (one row per partition, so the broadcast is bounded by the partition
-    count), and the running sum inside each partition adds its offset.
-    """
-    from tillroll.session import cut_lineage
-
-    spark = clean.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rev = customer_revenue(clean).withColumn("_m", F.col("revenue").cast("decimal(38,6)"))
-    order = [F.desc("revenue"), F.asc("customer_id")]
-    ranged = cut_lineage(
-        rev.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
-    )
-    totals = ranged.groupBy("_pid").agg(F.sum("_m").alias("_pm"), F.count(F.lit(1)).alias("_pn"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_pid",
-        F.coalesce(F.sum("_pm").over(before), F.lit(0)).cast("decimal(38,6)").alias("_om"),
-        F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_on"),
-    )
-    grand = totals.agg(F.sum("_pm").alias("_tm"), F.sum("_pn").alias("_tn"))
-    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = ranged.join(F.broadcast(offsets), "_pid").crossJoin(F.broadcast(grand))
-    cum_m = F.col("_om") + F.sum("_m").over(within)
-    rank = F.col("_on") + F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
-    return joined.select(
+    The running sum is global, so it is computed with ``global_rank``
+    (range partitions plus per-partition offsets) rather than a window
+    that would put every customer in one task."""
+    rev = customer_revenue(clean)
+    ranked = global_rank(
+        rev,
+        [F.desc("revenue"), F.asc("customer_id")],
+        running={"_cum": F.col("revenue").cast("decimal(38,6)")},
+    )
+    totals = rev.agg(
+        F.sum(F.col("revenue").cast("decimal(38,6)")).cast("double").alias("_tm"), F.count(F.lit(1)).alias("_tn")
+    )
+    return ranked.crossJoin(F.broadcast(totals)).select(
         "customer_id",
-        rank.cast("bigint").alias("rank"),
+        "rank",
         "revenue",
-        (100.0 * F.try_divide(cum_m.cast("double"), F.col("_tm").cast("double"))).alias("cum_revenue_pct"),
-        (100.0 * rank / F.col("_tn")).alias("cum_customer_pct"),
+        (100.0 * F.try_divide(F.col("_cum").cast("double"), F.col("_tm"))).alias("cum_revenue_pct"),
+        (100.0 * F.col("rank") / F.col("_tn")).alias("cum_customer_pct"),
     )
 
 
