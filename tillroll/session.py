@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,26 +19,28 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under the shared checkpoint folder for a written table."""
+    """A fresh path under the shared checkpoint folder for a written table.
+
+    On one machine an unset folder is replaced by a temporary one. A cluster has
+    to name a folder that every executor can reach.
+    """
     base = checkpoint_dir(spark)
     if base is None:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; set it to a folder every executor can reach"
-        )
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; set it to a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
+    """Writes ``df`` to the shared checkpoint folder and reads it back.
 
-    A reliable checkpoint survives the loss of executors.  Without a
-    checkpoint folder the frame is persisted instead, which Spark recomputes
-    from lineage when an executor is lost.
+    The written table survives the loss of executors. Unlike a checkpoint, the
+    frame that is read back has the size of its files as its size estimate, so
+    estimates don't grow over the rounds of an iterative job.
     """
-    if checkpoint_dir(spark_of(df)) is not None:
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
