@@ -25,16 +25,6 @@ SHINGLE = 5
 CONTAINMENT = 0.8
 BLOCK_BYTES = 16 << 20  # text of items that one pass over the documents searches for
 
-#: Words are runs of letters, digits and characters outside ASCII, in lower case.
-_GAPS = np.ones(256, dtype=bool)
-_GAPS[128:] = False
-_GAPS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
-_PLAIN = bytes(32 if _GAPS[b] else int(W.LOWER_CASE[b]) for b in range(256))
-
-
-def _plain_words(text: bytes) -> list[bytes]:
-    return text.translate(_PLAIN).split(b" ") if text else []
-
 
 @dataclass
 class ItemIndex:
@@ -52,7 +42,7 @@ def index_items(rows: list[tuple[object, str]], containment: float) -> ItemIndex
     """Items with fewer than five words have no shingle and are never found."""
     items, hashes, owner, least = [], [], [], []
     for name, text in rows:
-        words = [w for w in _plain_words((text or "").encode()) if w]
+        words = W.plain_words((text or "").encode())
         shingles = sorted({b" ".join(words[i : i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)})
         if not shingles:
             continue
@@ -78,7 +68,7 @@ def find_items(index: ItemIndex, texts: pa.Array, containment: float) -> Iterato
     """(row, item id, containment) of each item that a text contains."""
     for at, part in W.slices(texts):
         data, offsets = W.text_bytes(part)
-        starts, ends, first = W.find_words(data, offsets, _GAPS)
+        starts, ends, first = W.find_words(data, offsets, W.PLAIN_GAPS)
         shingles, begin = W.shingle_hashes(W.word_hashes(W.LOWER_CASE[data], starts, ends), first, SHINGLE)
         hit = np.flatnonzero(index.maybe[shingles >> index.shift])
         low = np.searchsorted(index.hashes, shingles[hit], side="left")
@@ -91,7 +81,7 @@ def find_items(index: ItemIndex, texts: pa.Array, containment: float) -> Iterato
         for pair in pairs.tolist():
             row, item = divmod(pair, len(index.items))
             if row != last:
-                last, padded = row, b" " + b" ".join(w for w in _plain_words(data[offsets[row] : offsets[row + 1]].tobytes()) if w) + b" "
+                last, padded = row, b" " + b" ".join(W.plain_words(data[offsets[row] : offsets[row + 1]].tobytes())) + b" "
             name, wanted = index.items[item]
             share = sum(b" " + s + b" " in padded for s in wanted) / len(wanted)
             if share >= containment:

@@ -23,6 +23,17 @@ WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER_CASE = np.arange(256, dtype=np.uint8)
 LOWER_CASE[65:91] += 32
 
+#: What parts plain words: ASCII characters that are neither letters nor digits.
+PLAIN_GAPS = np.ones(256, dtype=bool)
+PLAIN_GAPS[128:] = False
+PLAIN_GAPS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
+_PLAIN = bytes(32 if PLAIN_GAPS[b] else int(LOWER_CASE[b]) for b in range(256))
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """Words in lower case without ASCII punctuation."""
+    return text.translate(_PLAIN).split()
+
 
 def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Cuts a column into runs of rows of about ``size`` bytes, at least one row each; gives the first row's index too."""
