@@ -167,6 +167,15 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, doc_id: str =
     return own.select("doc_id", "fingerprint", F.coalesce("name", "least").alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """One document of each component, the one with the smallest doc_id, with all its columns.
+
+    Rows with one doc_id stay or go together; rows without a doc_id stay.
+    """
+    found = near_duplicates(docs, shingle, max_bits)
+    return docs.join(found.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Components of near-duplicate documents: three-word shingles, at most two differing bits."""
     found = near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), shingle=3, max_bits=2)
