@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Small row groups take less memory in writers, and more tasks can share a file.
+ROW_GROUP_BYTES = 16 << 20
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -42,5 +44,5 @@ def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
