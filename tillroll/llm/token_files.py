@@ -21,7 +21,7 @@ from tillroll.session import scratch_path
 
 ROW_TOKENS = 1 << 18
 _FILE = "part int, before long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, words binary, blocks binary"
-_TOKENS = "doc_id long, part int, before long, n_tokens long, ids binary"
+_TOKENS = "doc_id long, before long, n_tokens long, ids binary"
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> None:
@@ -66,23 +66,23 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                part, before, n, doc_ids, counts, words, blocks = (batch.column(k)[row] for k in range(7))
+                _, before, n, doc_ids, counts, words, blocks = (batch.column(k)[row] for k in range(7))
                 ids = simple8b.unpack(np.frombuffer(words.as_buffer(), np.uint64), np.frombuffer(blocks.as_buffer(), np.uint32).astype(np.int64), n.as_py())
                 counts = counts.values.to_numpy()
                 ends = np.cumsum(counts)
                 size = len(counts)
                 data = pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer((np.append(0, ends) * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
                 yield pa.RecordBatch.from_arrays(
-                    [doc_ids.values, pa.array(np.full(size, part.as_py(), np.int32)), pa.array(before.as_py() + ends - counts), pa.array(counts), data],
+                    [doc_ids.values, pa.array(before.as_py() + ends - counts), pa.array(counts), data],
                     names=_names(_TOKENS),
                 )
 
     rows = spark.read.parquet(path)
-    # One row for each written partition, so this window is small at any size.
+    # One row for each written partition, so this window and the broadcast are small at any size.
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     parts = parts.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("part_start"))
-    tokens = rows.select(*_names(_FILE)).mapInArrow(run, _TOKENS).join(parts, "part")
-    return tokens.select("doc_id", (F.col("part_start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    rows = rows.join(F.broadcast(parts), "part").withColumn("before", F.col("part_start") + F.col("before"))
+    return rows.select(*_names(_FILE)).mapInArrow(run, _TOKENS).select("doc_id", F.col("before").alias("start"), "n_tokens", "ids")
 
 
 def document_token_files(spark: SparkSession, root: str) -> DataFrame:
