@@ -6,7 +6,9 @@ each text starts. A null counts as an empty text.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import cache
 
 import numpy as np
@@ -46,6 +48,14 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterat
         to = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield at, texts.slice(at, to - at)
         at = to
+    give_back()
+
+
+def give_back() -> None:
+    """Returns freed memory to the system, as workers stay and share their executor's limit with its JVM."""
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError, AttributeError):  # only glibc has it
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
