@@ -36,8 +36,13 @@ def word_chars(text: Column) -> Column:
     return F.length(F.regexp_replace(text, _GAP, ""))
 
 
+def count_characters(text: Column, kind: str) -> Column:
+    """Characters of a regular expression's class, from what is left without them."""
+    return F.length(text) - F.length(F.regexp_replace(text, f"{kind}+", ""))
+
+
 def symbols(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(r"[#*$%&|<>]"))
+    return count_characters(text, "[#*$%&|<>]")
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -76,15 +81,15 @@ def repeated_words(tokens: Column) -> Column:
     return _let(tokens, of)
 
 
-def _share_above(pattern: str, share: float) -> Expression:
-    return lambda text: F.regexp_count(text, F.lit(pattern)) > share * F.length(text)
+def _share_above(kind: str, share: float) -> Expression:
+    return lambda text: count_characters(text, kind) > share * F.length(text)
 
 
 #: What a document is rejected for. Each expression is true for a text that fails.
 RULES: Mapping[str, Expression] = {
     "symbols": _share_above(r"[#*$%&|<>{}\\^~]", 0.05),
     "capitals": _share_above(r"\p{Lu}", 0.4),
-    "few letters": lambda text: F.regexp_count(text, F.lit(r"[\p{L}\p{M}]")) < 0.6 * word_chars(text),
+    "few letters": lambda text: F.length(F.regexp_replace(text, r"[\p{L}\p{M}\x20\x09-\x0D]+", "")) > 0.4 * word_chars(text),
     "long words": lambda text: F.length(text) > 30 * F.size(F.split(text, _GAP)),
     # One repeated line says little in a short text.
     "repeated lines": lambda text: duplicate_lines(text) > 1 + 0.3 * F.size(F.split(text, "\n")),
