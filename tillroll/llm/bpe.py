@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from tillroll.llm import words as W
 from tillroll.llm.pair_index import MergeTable, byte_alphabet, encode_words, load_merges
 
+BATCH_BYTES = 12 << 20
 #: How byte-level vocabularies without a pattern of their own split a text.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -152,9 +153,13 @@ def _with_column(df: DataFrame, name: str, kind: T.DataType, make: Callable[[pa.
     schema = T.StructType([f for f in df.schema if f.name != name] + [T.StructField(name, kind)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = [n for n in batch.schema.names if n != name]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), make(batch)], names=[*kept, name])
+        for whole in batches:
+            kept = [n for n in whole.schema.names if n != name]
+            # Small batches keep the memory of tasks low, however long the texts are.
+            rows = max(1, len(whole) * BATCH_BYTES // max(1, whole.nbytes))
+            for batch in (whole.slice(at, rows) for at in range(0, len(whole), rows)):
+                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), make(batch)], names=[*kept, name])
+            W.give_back()
 
     return df.mapInArrow(run, schema)
 
