@@ -85,7 +85,10 @@ def test_ward_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     xs = rng.normal(size=(30, 2))
     pts = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(xs)], "id long, a double, b double")
-    got = sorted(round(r.height, 9) for r in K.ward_merges(pts, ["a", "b"], "id").collect())
+    merges = [K.ward_merges(pts, ["a", "b"], "id", finish).collect() for finish in (8, 100)]
+    got = sorted(round(r.height, 9) for r in merges[0])
+    # Rounds over all clusters and one task for the last ones give the same tree.
+    assert [(r.step, r.left, r.right, r.size) for r in merges[0]] == [(r.step, r.left, r.right, r.size) for r in merges[1]]
     # Brute force: merge the closest pair by Ward distance one at a time.
     clusters = {i: (1, xs[i].copy()) for i in range(len(xs))}
     want = []

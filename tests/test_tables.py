@@ -7,6 +7,9 @@ from tillroll import schema as S
 from tillroll.operators import cleaning
 from tillroll.plans import daily, eda, etl
 from tillroll.plans.inputs import clean_lines, raw_lines
+from tillroll.session import read_or_empty
+from tillroll.sources.checks import require_schema
+from tillroll.sources.raw import parse_csv_drops
 from tillroll.streaming import merge
 
 
@@ -50,6 +53,39 @@ def test_merge_store_matches_distinct_lines(spark, raw, data_root, tmp_path):
     assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
 
 
+def test_merge_order_does_not_matter(spark, raw, tmp_path):
+    sources = [r.source for r in raw.select("source").distinct().orderBy(F.desc("source")).limit(4).collect()]
+    some = raw.where(F.col("source").isin(sources))
+    for name in sources:  # the latest file first
+        one_by_one = merge.merge_sources(spark, some.where(F.col("source") == name), str(tmp_path / "steps"))
+    at_once = merge.merge_sources(spark, some, str(tmp_path / "once"))
+    assert one_by_one.exceptAll(at_once).count() == 0 and at_once.exceptAll(one_by_one).count() == 0
+
+
+def test_only_a_missing_table_is_empty(spark, tmp_path):
+    assert read_or_empty(spark, str(tmp_path / "none"), "a int").count() == 0
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "x.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception, match="(?i)parquet|footer|file"):
+        read_or_empty(spark, str(tmp_path / "broken"), "a int").count()
+
+
+def test_a_file_without_header_fails(spark):
+    # Made-up export lines.
+    rows = [("exports/2024-01-01/a.csv", 2, b"1,2,x,1,1/1/2024 8:00,2.5,17850.0,France")]
+    drops = spark.createDataFrame(rows, "file_name string, line_no long, raw binary")
+    with pytest.raises(Exception, match="no header line in exports/2024-01-01/a.csv"):
+        parse_csv_drops(drops).collect()
+
+
+def test_require_schema_reads_text_numbers(spark):
+    wanted = {"price": (("price",), "decimal"), "units": (("units",), "whole")}
+    good = spark.createDataFrame([("2.5", "3"), (None, "4")], "price string, units string")
+    assert all(r.passed for r in require_schema(good, wanted, "M/d/yyyy H:mm").collect())
+    with pytest.raises(ValueError, match="units"):
+        require_schema(good.selectExpr("price", "'3x' as units"), wanted, "M/d/yyyy H:mm")
+
+
 def test_partitioning_does_not_change_results(spark, data_root):
     clean = clean_lines(spark, data_root)
     a = eda.top_customers_job(spark, data_root).collect()

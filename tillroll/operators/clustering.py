@@ -314,9 +314,39 @@ def _nearest_neighbours(clusters: DataFrame, feats, n: int) -> DataFrame:
     return best.select(F.col("lid").alias("cid"), F.col("b.nn").alias("nn"), F.col("b.dist").alias("dist"))
 
 
-def ward_merges(points: DataFrame, feats, id_col: str) -> DataFrame:
+FINISH_CLUSTERS = 2_000
+
+
+def _finish_ward(clusters: pd.DataFrame, cols: list[str], first_round: int) -> pd.DataFrame:
+    """All merges of a bounded number of clusters, by the nearest-neighbour chain; one round for each merge."""
+    clusters = clusters.sort_values("cid")
+    ids, size = clusters["cid"].to_numpy(), clusters["size"].to_numpy(float)
+    x, alive = clusters[cols].to_numpy(float), np.ones(len(clusters), dtype=bool)
+    chain, merges = [], []
+    while len(merges) < len(ids) - 1:
+        if not chain:
+            chain.append(int(np.argmax(alive)))
+        at = chain[-1]
+        ward = np.sqrt(2.0 * size[at] * size / (size[at] + size) * ((x - x[at]) ** 2).sum(axis=1))
+        ward[~alive] = np.inf
+        ward[at] = np.inf
+        near = int(np.argmin(ward))
+        if len(chain) == 1 or ward[chain[-2]] > ward[near]:
+            chain.append(near)
+            continue
+        a, b = sorted((chain.pop(), chain.pop()))
+        height, total = ward[a if b == at else b], size[a] + size[b]
+        x[a] = (x[a] * size[a] + x[b] * size[b]) / total
+        size[a], alive[b] = total, False
+        merges.append((first_round + len(merges), ids[a], ids[b], height, int(total)))
+    return pd.DataFrame(merges, columns=["round", "a", "b", "height", "size"])
+
+
+def ward_merges(points: DataFrame, feats, id_col: str, finish: int = FINISH_CLUSTERS) -> DataFrame:
     """Exact Ward linkage by rounds of reciprocal nearest neighbours.
 
+    Once at most ``finish`` clusters are left, one task merges them all.
+
     Ward's distance is reducible, so every pair of clusters that are each
     other's nearest neighbour can merge in the same round without changing
     the tree.  Each round is one blockwise nearest-neighbour job; the
@@ -338,7 +368,7 @@ def ward_merges(points: DataFrame, feats, id_col: str) -> DataFrame:
     merges = []
     active = n
     rnd = 0
-    while active > 1:
+    while active > max(finish, 1):
         nn = _nearest_neighbours(clusters, cols, active)
         pairs = (
             nn.alias("x")
@@ -365,6 +395,13 @@ def ward_merges(points: DataFrame, feats, id_col: str) -> DataFrame:
         clusters = cut_lineage(nxt)
         active = clusters.count()
         rnd += 1
+    if active > 1:
+        last = rnd
+
+        def rest(group: pd.DataFrame) -> pd.DataFrame:
+            return _finish_ward(group, cols, last)
+
+        merges.append(clusters.groupBy().applyInPandas(rest, "round int, a bigint, b bigint, height double, size bigint"))
     all_merges = merges[0]
     for m in merges[1:]:
         all_merges = all_merges.unionByName(m)

@@ -39,7 +39,17 @@ def _baseline(history: DataFrame, keys) -> DataFrame:
     return ts.seasonal_naive(history, keys).select(*keys, "target", "model", "date", "forecast")
 
 
-def demand_forecast(clean: DataFrame, keys=(), gbt_params: dict | None = None) -> ForecastRun:
+@dataclass
+class HoldoutRun:
+    series: DataFrame
+    forecasts: DataFrame
+    metrics: DataFrame
+    selection: DataFrame
+    skipped: DataFrame
+
+
+def holdout_run(clean: DataFrame, keys=(), gbt_params: dict | None = None) -> HoldoutRun:
+    """Both models fitted without the last 30 days and scored on them."""
     keys = list(keys)
     series = cut_lineage(daily_series(clean, keys))
     days = ts.series_days(series, keys)
@@ -49,25 +59,34 @@ def demand_forecast(clean: DataFrame, keys=(), gbt_params: dict | None = None) -
     skipped = days.where(F.col("days") <= ts.MIN_SPLIT_DAYS) if keys else days.limit(0)
     if keys:
         series = cut_lineage(series.join(kept, keys))
-    last = series.groupBy(*keys).agg(F.max("date").alias("_last"))
-    with_last = series.join(last, keys) if keys else series.crossJoin(last)
-    train_series = with_last.where(F.col("date") <= F.date_sub("_last", ts.HOLDOUT_DAYS)).drop("_last")
+    train_series = _with_last(series, keys).where(F.col("date") <= F.date_sub("_last", ts.HOLDOUT_DAYS)).drop("_last")
     split = ts.holdout_split(series, keys)
-    test = split.where(F.col("split") == "test")
-
-    # Holdout: both models trained without the last 30 days.
-    base_hold = _baseline(split.where(F.col("split") == "train"), keys)
-    hold_models = gb.gbt_fit(gb.training_frame(train_series, keys), params=gbt_params)
-    gb_hold = _long_boosting(gb.recursive_forecast(train_series, hold_models, keys), keys)
-    holdout_fc = cut_lineage(base_hold.unionByName(gb_hold))
-    metrics = cut_lineage(ts.forecast_metrics(test, holdout_fc, keys))
-    selection = ts.select_best_model(metrics, keys)
-
-    # Future: both models refitted on all days.
-    base_future = _baseline(ts.targets_long(series, keys), keys)
-    full_models = gb.gbt_fit(gb.training_frame(series, keys), params=gbt_params)
-    gb_future = _long_boosting(gb.recursive_forecast(series, full_models, keys), keys)
-    future_fc = cut_lineage(base_future.unionByName(gb_future))
+    baseline = _baseline(split.where(F.col("split") == "train"), keys)
+    models = gb.gbt_fit(gb.training_frame(train_series, keys), params=gbt_params)
+    boosting = _long_boosting(gb.recursive_forecast(train_series, models, keys), keys)
+    forecasts = cut_lineage(baseline.unionByName(boosting))
+    metrics = cut_lineage(ts.forecast_metrics(split.where(F.col("split") == "test"), forecasts, keys))
+    return HoldoutRun(series, forecasts, metrics, cut_lineage(ts.select_best_model(metrics, keys)), skipped)
+
+
+def _with_last(rows: DataFrame, keys) -> DataFrame:
+    last = rows.groupBy(*keys).agg(F.max("date").alias("_last"))
+    return rows.join(last, keys) if keys else rows.crossJoin(last)
+
+
+def demand_forecast(clean: DataFrame, keys=(), gbt_params: dict | None = None, both: bool = True) -> ForecastRun:
+    """The whole forecast. Unless ``both`` future forecasts are wanted for
+    comparison, boosting is refitted only if it was chosen for a target."""
+    keys = list(keys)
+    hold = holdout_run(clean, keys, gbt_params)
+    series, holdout_fc, metrics, selection, skipped = hold.series, hold.forecasts, hold.metrics, hold.selection, hold.skipped
+
+    # Future: models refitted on all days.
+    future_fc = _baseline(ts.targets_long(series, keys), keys)
+    if both or not selection.where(F.col("selected_model") == ts.MODEL_BOOSTING).isEmpty():
+        full_models = gb.gbt_fit(gb.training_frame(series, keys), params=gbt_params)
+        future_fc = future_fc.unionByName(_long_boosting(gb.recursive_forecast(series, full_models, keys), keys))
+    future_fc = cut_lineage(future_fc)
 
     chosen = future_fc.join(
         selection.select(*keys, "target", F.col("selected_model").alias("model")), keys + ["target", "model"]
@@ -79,7 +98,7 @@ def demand_forecast(clean: DataFrame, keys=(), gbt_params: dict | None = None) -
     summary = forecast_summary(forecast, keys)
     preview = forecast_preview(forecast, keys)
 
-    actual = ts.targets_long(series, keys).join(last, keys) if keys else ts.targets_long(series, keys).crossJoin(last)
+    actual = _with_last(ts.targets_long(series, keys), keys)
     period = (
         F.when(F.col("date") > F.date_sub("_last", ts.HOLDOUT_DAYS), "holdout")
         .when(F.col("date") > F.date_sub("_last", ts.HOLDOUT_DAYS + 60), "history")
@@ -138,7 +157,7 @@ def forecast_highlights(preview: DataFrame, keys=()) -> DataFrame:
 
 
 def _run(spark: SparkSession, root: str) -> ForecastRun:
-    return demand_forecast(clean_lines(spark, root))
+    return demand_forecast(clean_lines(spark, root), both=False)
 
 
 def demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
@@ -146,11 +165,11 @@ def demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).metrics
+    return holdout_run(clean_lines(spark, root)).metrics
 
 
 def select_best_model_job(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).selection
+    return holdout_run(clean_lines(spark, root)).selection
 
 
 def forecast_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +177,7 @@ def forecast_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_comparison_job(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).comparison
+    return demand_forecast(clean_lines(spark, root)).comparison
 
 
 def forecast_preview_job(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +189,7 @@ def forecast_highlights_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
-    run = demand_forecast(clean_lines(spark, root), keys=["country"])
+    run = demand_forecast(clean_lines(spark, root), keys=["country"], both=False)
     return run.forecast.select("country", "target", "date", "selected_model", "forecast")
 
 

@@ -241,5 +241,5 @@ def country_service_tiers_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_members_job(spark: SparkSession, root: str) -> DataFrame:
-    table = country_service_tiers(clean_lines(spark, root), side_tables=False).table
-    return K.cluster_members(table, "kmeans_label", "country")
+    points = country_points(clean_lines(spark, root))
+    return K.cluster_members(K.kmeans_assign(points, SCALED_COUNTRY, COUNTRY_K), "label", "country")

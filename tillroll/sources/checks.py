@@ -15,8 +15,8 @@ def _bad_values(c: Column, dtype: T.DataType, kind: str, ts_format: str) -> Colu
         if kind == "timestamp":
             return c.isNotNull() & F.try_to_timestamp(c, F.lit(ts_format)).isNull()
         if kind == "whole":
-            return c.isNotNull() & F.try_cast(c, "bigint").isNull()
-        return c.isNotNull() & F.try_cast(c, "double").isNull()
+            return c.isNotNull() & c.try_cast("bigint").isNull()
+        return c.isNotNull() & c.try_cast("double").isNull()
     if kind == "timestamp":
         return F.lit(not isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType))) & c.isNotNull()
     if kind == "whole":

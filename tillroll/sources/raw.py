@@ -126,15 +126,18 @@ def parse_csv_drops(drops: DataFrame) -> DataFrame:
     Each data line is matched to its file's header (one small row per file;
     adaptive execution broadcasts it when it is small and shuffles otherwise)
     and its fields are picked by header position.  Missing-value tokens
-    become null; an unparseable number or date fails the job.
+    become null; an unparseable number or date fails the job, and so does a
+    file without a header line.
     """
     data = drops.where(F.col("line_no") > 1).select(
         "file_name", "line_no", _split_fields(_decoded_line()).alias("fields")
     )
-    joined = data.join(csv_headers(drops), "file_name")
+    joined = data.join(csv_headers(drops).withColumn("has_header", F.lit(True)), "file_name", "left")
+    no_header = F.raise_error(F.concat(F.lit("no header line in "), F.col("file_name")))
 
     def field(name: str) -> Column:
-        return missing_to_null(F.element_at("fields", F.col(f"pos_{name}")))
+        place = F.when(F.col("has_header"), F.col(f"pos_{name}")).otherwise(no_header.cast("int"))
+        return missing_to_null(F.element_at("fields", place))
 
     return joined.select(
         "file_name",

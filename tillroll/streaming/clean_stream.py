@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillroll import schema as S
 from tillroll.operators import cleaning
 from tillroll.operators import timeseries as ts
+from tillroll.session import read_or_empty
 
 
 def _clean_rows(batch: DataFrame) -> DataFrame:
@@ -31,20 +32,13 @@ def _clean_rows(batch: DataFrame) -> DataFrame:
     return cleaning.line_features(rows.select(*S.LINE_COLUMNS)).select(*S.CLEAN_COLUMNS)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def _append_new_lines(table: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = _clean_rows(batch).dropDuplicates(S.LINE_COLUMNS).withColumn("_date", F.to_date("invoice_ts"))
         fresh = fresh.persist()
         dates = [r["_date"] for r in fresh.select("_date").distinct().collect()]
-        existing = _read_or_empty(spark, table, S.CLEAN_SCHEMA)
+        existing = read_or_empty(spark, table, S.CLEAN_SCHEMA)
         if dates:
             existing = existing.where(F.to_date("invoice_ts").isin(dates))
         cond = None
@@ -75,7 +69,7 @@ def _upsert_days(clean_table: str, daily_table: str):
             return
         clean = spark.read.schema(S.CLEAN_SCHEMA).parquet(clean_table)
         touched = ts.daily_metrics(clean.where(F.to_date("invoice_ts").isin(dates)))
-        current = _read_or_empty(spark, daily_table, touched.schema)
+        current = read_or_empty(spark, daily_table, touched.schema)
         kept = current.where(~F.col("date").isin(dates))
         version = f"{daily_table}-v{batch_id}"
         kept.unionByName(touched).write.mode("overwrite").parquet(version)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
+from tillroll.session import read_or_empty
 from tillroll.sources import raw as R
 
 _ARRIVAL = re.compile(r"(\d{4}-\d{2}-\d{2})")
@@ -27,10 +28,10 @@ _ARRIVAL = re.compile(r"(\d{4}-\d{2}-\d{2})")
 LEDGER_SCHEMA = "source string, version int"
 
 
-def source_order() -> F.Column:
+def source_order(source: str = "source") -> F.Column:
     """Sort key of a source: legacy extract, current extract, then drop files
     by arrival date (from the path) and file name."""
-    src = F.col("source")
+    src = F.col(source)
     rank = F.when(src == S.LEGACY_TABLE, 0).when(src == S.CURRENT_TABLE, 1).otherwise(2)
     arrival = F.regexp_extract(src, r"(\d{4}-\d{2}-\d{2})", 1)
     return F.struct(rank.alias("r"), arrival.alias("d"), src.alias("f"))
@@ -44,17 +45,10 @@ def _null_safe_on(cols):
     return cond
 
 
-def _read_ledger(spark: SparkSession, store: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{store}/ledger")
-    except Exception:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-
-
 def merge_sources(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
     """Merge every raw line whose source is not yet in the ledger into the
     store at ``store``; returns the current store."""
-    ledger = _read_ledger(spark, store)
+    ledger = read_or_empty(spark, f"{store}/ledger", LEDGER_SCHEMA)
     done = [r["source"] for r in ledger.select("source").distinct().collect()]
     version = ledger.agg(F.max("version")).collect()[0][0]
     pending = raw.where(~F.col("source").isin(done)) if done else raw
@@ -74,13 +68,16 @@ def merge_sources(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
         merged = j.select(
             *[F.when(in_store, F.col(f"s.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in S.LINE_COLUMNS],
             (F.coalesce(F.col("s.copies"), F.lit(0)) + F.coalesce(F.col("b.copies"), F.lit(0))).alias("copies"),
-            F.when(in_store, F.col("s.first_source")).otherwise(F.col("b.first_source")).alias("first_source"),
+            F.when(F.col("b.copies").isNull(), F.col("s.first_source"))
+            .when(in_store, F.least(source_order("s.first_source"), source_order("b.first_source"))["f"])
+            .otherwise(F.col("b.first_source"))
+            .alias("first_source"),
         )
         new_version = version + 1
     merged.write.mode("overwrite").parquet(f"{store}/v{new_version}")
-    spark.createDataFrame([(s, new_version) for s in sources], LEDGER_SCHEMA).write.mode("append").parquet(
-        f"{store}/ledger"
-    )
+    # One file, so that a stop records all of these sources or none.
+    entries = spark.createDataFrame([(s, new_version) for s in sources], LEDGER_SCHEMA)
+    entries.coalesce(1).write.mode("append").parquet(f"{store}/ledger")
     return spark.read.parquet(f"{store}/v{new_version}")
 
 
