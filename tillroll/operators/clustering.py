@@ -580,3 +580,23 @@ def segment_labels(profile: DataFrame, names: DataFrame, entity: str = "customer
     ranked = profile.select("label", F.row_number().over(w).cast("int").alias("rank"))
     named = names.where(F.col("entity") == entity).select("rank", "segment")
     return ranked.join(named, "rank", "left").select("label", "rank", "segment").orderBy("label")
+
+
+def tier_profiles(table: DataFrame, label: str, feats, spend: str, names: DataFrame, entity: str) -> DataFrame:
+    """Mean of each feature per cluster, with the cluster's size, share and
+    name.  Clusters are ranked by their mean of ``spend``, ties by label."""
+    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in feats])
+    means = table.select(F.col(label).alias("label"), F.inline(values)).groupBy("label", "feature").agg(
+        F.avg("value").alias("mean"), F.count(F.lit(1)).alias("members")
+    )
+    # One row per cluster.
+    whole = Window.partitionBy("feature")
+    ranks = means.where(F.col("feature") == spend).select(
+        "label",
+        F.row_number().over(whole.orderBy(F.desc("mean"), "label")).alias("rank"),
+        F.round(100.0 * F.col("members") / F.sum("members").over(whole), 1).alias("share_pct"),
+    )
+    named = names.where(F.col("entity") == entity).groupBy("rank").agg(F.min_by("segment", "segment_id").alias("segment"))
+    return means.join(ranks, "label").join(named, "rank", "left").select(
+        F.lit(entity).alias("entity"), "label", "feature", F.round("mean", 2).alias("mean"), "members", "share_pct", "rank", "segment"
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
-from tillroll.functions.stats import safe_ratio
+from tillroll.functions.stats import money_sum, safe_ratio
 from tillroll.functions.text import normalize_identifier
 
 LARGE_ORDER_VALUE = 200.0
@@ -42,7 +42,7 @@ def daily_basket_features(clean: DataFrame) -> DataFrame:
         F.sum("quantity").alias("_qty"),
         F.count_distinct("invoice").alias("_orders"),
     )
-    orders = lines.where(F.col("invoice").isNotNull()).groupBy("date", "invoice").agg(F.sum("revenue").alias("_value"))
+    orders = lines.where(F.col("invoice").isNotNull()).groupBy("date", "invoice").agg(money_sum(F.col("revenue")).alias("_value"))
     per_order = orders.groupBy("date").agg(
         F.percentile("_value", 0.5).alias("median_order_value"),
         F.max("_value").alias("max_order_value"),

@@ -20,11 +20,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import timeseries as ts
-from tillroll.session import checkpoint_dir, cut_lineage
+from tillroll.session import checkpoint_dir, cut_lineage, read_or_empty
 
 # Boosting hyperparameters: squared loss, learning rate 0.05, depth 4, 400
 # trees, at least 10 rows per leaf, seed 0.
@@ -89,19 +89,20 @@ def gbt_fit(frame: DataFrame, metrics=ts.METRICS, params: dict | None = None, re
     by later runs over the same training data."""
     params = {**GBT_PARAMS, **(params or {})}
     data = cut_lineage(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(frame).coalesce(1))
-    store = checkpoint_dir(frame.sparkSession) if reuse else None
+    spark = frame.sparkSession
+    store = checkpoint_dir(spark) if reuse else None
     base = f"{store.rstrip('/')}/gbt-models/{_fingerprint(frame, params)}" if store else None
 
     def fit(metric: str):
         path = f"{base}/{metric}" if base else None
         if path:
-            try:
+            if not read_or_empty(spark, f"{path}-saved", "metric string").isEmpty():
                 return GBTRegressionModel.load(path)
-            except Exception:
-                pass
         model = GBTRegressor(featuresCol="features", labelCol=metric, lossType="squared", **params).fit(data)
         if path:
             model.write().overwrite().save(path)
+            # Written last, so that a save that was stopped is never loaded.
+            spark.createDataFrame([(metric,)], "metric string").write.mode("overwrite").parquet(f"{path}-saved")
         return model
 
     with ThreadPoolExecutor(max_workers=len(metrics)) as pool:
@@ -118,6 +119,16 @@ def model_summary(models: dict, frame: DataFrame) -> DataFrame:
     )
 
 
+def feature_importances(models: dict, spark: SparkSession) -> DataFrame:
+    """Each feature's share of what the splits of a model's trees gain."""
+    rows = []
+    for metric, model in models.items():
+        shares = dict(zip(FEATURES, model.featureImportances.toArray().tolist()))
+        ranked = sorted(FEATURES, key=lambda f: (-shares[f], f))
+        rows += [(metric, f, shares[f], rank) for rank, f in enumerate(ranked, 1)]
+    return spark.createDataFrame(rows, "series string, feature string, importance double, rank int")
+
+
 def _initial_state(series: DataFrame, keys) -> DataFrame:
     """Per key: the last 28 values of each series (oldest first) and the
     last date.  Each key's group holds 28 rows."""

@@ -94,10 +94,11 @@ def histogram(df: DataFrame, column: str = "revenue", bins: int = 50) -> DataFra
         F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
         "mean",
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    bin_no = F.least(F.greatest(F.floor((x - F.col("_lo")) / F.col("_w")) + 1, F.lit(1)), F.lit(bins))
+    # Multiplied before it is divided, so that whole numbers on an edge go to the upper bin.
+    bin_no = F.least(F.greatest(F.floor((x - F.col("_lo")) * bins / (F.col("_hi") - F.col("_lo"))) + 1, F.lit(1)), F.lit(bins))
     counts = (
         df.where(x.isNotNull())
-        .crossJoin(F.broadcast(edges.select("_lo", "_w")))
+        .crossJoin(F.broadcast(edges.select("_lo", "_hi")))
         .groupBy(bin_no.cast("int").alias("bin"))
         .agg(F.count(F.lit(1)).alias("count"))
     )

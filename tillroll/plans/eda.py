@@ -204,17 +204,20 @@ def eda_report(clean: DataFrame) -> dict[str, DataFrame]:
         "top_countries": sales.top_countries(clean),
         "peak_periods": sales.peak_periods(clean),
         "pareto_curve": sales.pareto_curve(clean),
+        "product_rfm": sales.product_rfm(clean),
+        "country_service_features": sales.country_service_features(clean),
+        "boxplot_stats": stats.boxplot_stats({"after_fences": clean}),
         "insight_summary": insight_summary(clean),
     }
 
 
 def eda_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run the whole exploratory report over one written clean table and
+    """Write every table of the exploratory report, from one clean table, and
     return an index of its tables with their row counts."""
     from tillroll.plans.etl import run_clean_etl
-    from tillroll.session import scratch_path
+    from tillroll.session import cut_lineage, scratch_path
 
     clean = run_clean_etl(spark, root, scratch_path(spark, "clean-lines")).clean
     tables = eda_report(clean)
-    counts = [(name, df.count()) for name, df in tables.items()]
+    counts = [(name, cut_lineage(df, name).count()) for name, df in tables.items()]
     return spark.createDataFrame(counts, "table string, rows bigint")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll import schema as S
 from tillroll.operators import cleaning, quality
 from tillroll.plans.inputs import clean_lines, lines_before_fences, raw_lines
-from tillroll.session import scratch_path
+from tillroll.session import cut_lineage, scratch_path
 from tillroll.sources import clean_store
 from tillroll.sources import raw as raw_sources
 from tillroll.sources.checks import require_schema
@@ -85,7 +85,8 @@ def iqr_filter_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def removed_lines_job(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.removed_lines(raw_lines(spark, root))
+    """The removed lines, written to a quarantine table."""
+    return cut_lineage(cleaning.removed_lines(raw_lines(spark, root)), "removed-lines")
 
 
 def cleaning_funnel_job(spark: SparkSession, root: str) -> DataFrame:
@@ -130,11 +131,12 @@ def run_clean_etl(
     The clean table is overwritten at ``clean_path`` (and the removed lines
     at ``quarantine_path`` when given); the returned clean frame is the
     table read back from storage, so downstream work starts from the
-    written data rather than recomputing the cleaning.
+    written data rather than recomputing the cleaning.  Audit, null report,
+    funnel and validation are written under the checkpoint folder.
     """
     raw = raw_lines(spark, root)
-    audit = quality.consistency_audit(raw)
-    nulls = quality.null_report(raw)
+    audit = cut_lineage(quality.consistency_audit(raw), "audit")
+    nulls = cut_lineage(quality.null_report(raw), "nulls")
     clean_store.write_clean(cleaning.clean_lines(raw), clean_path, fmt)
     reread = clean_store.read_clean(spark, clean_path, fmt)
     removed = None
@@ -142,13 +144,13 @@ def run_clean_etl(
         removed = cleaning.removed_lines(raw)
         removed.write.mode("overwrite").parquet(quarantine_path)
         removed = spark.read.parquet(quarantine_path)
-    funnel = cleaning.cleaning_funnel(raw)
+    funnel = cut_lineage(cleaning.cleaning_funnel(raw).coalesce(1), "funnel")
     return CleanRun(
         clean=reread,
         audit=audit,
         nulls=nulls,
         funnel=funnel,
-        validation=quality.post_load_validation(reread),
+        validation=cut_lineage(quality.post_load_validation(reread), "validation"),
         removed=removed,
         clean_path=clean_path,
     )

@@ -213,3 +213,7 @@ def gbt_recursive_forecast_job(spark: SparkSession, root: str) -> DataFrame:
 
 def training_frame_job(spark: SparkSession, root: str) -> DataFrame:
     return gb.training_frame(daily_series(clean_lines(spark, root)))
+
+
+def gbt_feature_importance_job(spark: SparkSession, root: str) -> DataFrame:
+    return gb.feature_importances(gb.gbt_fit(training_frame_job(spark, root)), spark)

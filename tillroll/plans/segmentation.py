@@ -243,3 +243,34 @@ def country_service_tiers_job(spark: SparkSession, root: str) -> DataFrame:
 def cluster_members_job(spark: SparkSession, root: str) -> DataFrame:
     points = country_points(clean_lines(spark, root))
     return K.cluster_members(K.kmeans_assign(points, SCALED_COUNTRY, COUNTRY_K), "label", "country")
+
+
+# -- both kinds of tiers ----------------------------------------------------------
+
+
+def tier_profiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Features, size and name of each product and country tier."""
+    clean, names = clean_lines(spark, root), read_segment_names(spark, root)
+    products = cut_lineage(K.kmeans_assign(product_points(clean), SCALED_RFM, PRODUCT_K))
+    countries = cut_lineage(K.kmeans_assign(country_points(clean), SCALED_COUNTRY, COUNTRY_K))
+    return K.tier_profiles(products, "label", RFM, "monetary", names, "product").unionByName(
+        K.tier_profiles(countries, "label", COUNTRY_FEATURES, "total_revenue", names, "country")
+    )
+
+
+def _k_figures(points: DataFrame, feats, id_col: str, entity: str, ks, scored) -> DataFrame:
+    models = K.kmeans_sweep(points, feats, ks)
+    scores = K.select_k(points, feats, id_col, scored, models)
+    return K.kmeans_elbow(points, feats, ks, models).join(scores, "k", "left").select(
+        F.lit(entity).alias("entity"), "k", "wcss", "score", F.coalesce("is_best", F.lit(False)).alias("is_best")
+    )
+
+
+def tier_k_choice_job(spark: SparkSession, root: str) -> DataFrame:
+    """Elbow and silhouette of the product and country clusterings by number of tiers."""
+    clean = clean_lines(spark, root)
+    countries = country_points(clean)
+    ks = range(1, min(10, countries.count() - 1) + 1)
+    return _k_figures(product_points(clean), SCALED_RFM, "description", "product", ELBOW_KS, SILHOUETTE_KS).unionByName(
+        _k_figures(countries, SCALED_COUNTRY, "country", "country", ks, ks[1:])
+    )

@@ -69,11 +69,9 @@ def _upsert_days(clean_table: str, daily_table: str):
             return
         clean = spark.read.schema(S.CLEAN_SCHEMA).parquet(clean_table)
         touched = ts.daily_metrics(clean.where(F.to_date("invoice_ts").isin(dates)))
-        current = read_or_empty(spark, daily_table, touched.schema)
-        kept = current.where(~F.col("date").isin(dates))
-        version = f"{daily_table}-v{batch_id}"
-        kept.unionByName(touched).write.mode("overwrite").parquet(version)
-        spark.read.parquet(version).write.mode("overwrite").parquet(daily_table)
+        # Only the touched dates are replaced; a stopped batch replaces them again.
+        writer = touched.write.partitionBy("date").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(daily_table)
 
     return write_batch
 
@@ -114,4 +112,5 @@ def streaming_daily_metrics(spark: SparkSession, root: str, work: str) -> DataFr
     daily = f"{work}/daily"
     q = start_daily_stream(spark, f"{work}/clean", daily, f"{work}/daily-checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(daily)
+    schema = ts.daily_metrics(spark.createDataFrame([], S.CLEAN_SCHEMA)).schema
+    return read_or_empty(spark, daily, schema).select(schema.names)
