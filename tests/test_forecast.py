@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tillroll.operators import forecasting
 from tillroll.operators import timeseries as ts
 from tillroll.plans import forecast
 from tillroll.plans.inputs import clean_lines
@@ -19,3 +20,12 @@ def test_forecast_covers_the_horizon_and_ignores_held_out_days(spark, data_root)
     plain, other = (forecast.holdout_run(c, gbt_params=FEW_TREES) for c in (clean, changed))
     assert sorted(plain.forecasts.collect()) == sorted(other.forecasts.collect())
     assert sorted(plain.metrics.collect()) != sorted(other.metrics.collect())
+
+
+def test_importances_add_up_and_saved_models_are_read_again(spark, data_root):
+    frame = forecast.training_frame_job(spark, data_root).cache()
+    first, again = (forecasting.feature_importances(forecasting.gbt_fit(frame, params=FEW_TREES), spark).collect() for _ in range(2))
+    assert len(first) == len(ts.METRICS) * len(forecasting.FEATURES) and first == again
+    for metric in ts.METRICS:
+        shares = [r.importance for r in first if r.series == metric]
+        assert min(shares) >= 0 and abs(sum(shares) - 1) < 1e-9 and shares == sorted(shares, reverse=True)
