@@ -85,31 +85,6 @@ _MATCHED = pa.schema(
 )
 
 
-def _match_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sales go on a stack, and cancellations take units from its top.  Only
-    the open sales of one customer, product and price are held."""
-    key, open_sales = None, []
-    for batch in batches:
-        rows = []
-        for *own, ts, cancels, invoice, units in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if own != key:
-                key, open_sales = own, []
-            if not cancels:
-                open_sales.append((invoice, ts, units))
-                continue
-            while units and open_sales:
-                sale_invoice, sale_ts, bought = open_sales.pop()
-                taken = min(units, bought)
-                rows.append((*own, invoice, ts, sale_invoice, sale_ts, taken))
-                units -= taken
-                if bought > taken:
-                    open_sales.append((sale_invoice, sale_ts, bought - taken))
-            if units:
-                rows.append((*own, invoice, ts, None, None, units))
-        columns = zip(*rows, strict=True) if rows else [[]] * len(_MATCHED)
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _MATCHED, strict=True)], schema=_MATCHED)
-
-
 def match_cancellations(lines: DataFrame) -> DataFrame:
     """Matches each cancelled unit to the latest-bought unit of the same
     customer, product and price that is not reversed yet.
@@ -129,11 +104,37 @@ def match_cancellations(lines: DataFrame) -> DataFrame:
     reversed_at_all = F.max("cancels").over(Window.partitionBy(*key))
     events = events.withColumn("reversed", reversed_at_all).where("reversed").drop("reversed")
     ordered = events.repartition(*key).sortWithinPartitions(*key, "invoice_ts", "cancels", "invoice")
+
+    # Defined here, so that executors need PyArrow but not this package.
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sales go on a stack, and cancellations take units from its top.  Only
+        the open sales of one customer, product and price are held."""
+        key, open_sales = None, []
+        for batch in batches:
+            rows = []
+            for *own, ts, cancels, invoice, units in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if own != key:
+                    key, open_sales = own, []
+                if not cancels:
+                    open_sales.append((invoice, ts, units))
+                    continue
+                while units and open_sales:
+                    sale_invoice, sale_ts, bought = open_sales.pop()
+                    taken = min(units, bought)
+                    rows.append((*own, invoice, ts, sale_invoice, sale_ts, taken))
+                    units -= taken
+                    if bought > taken:
+                        open_sales.append((sale_invoice, sale_ts, bought - taken))
+                if units:
+                    rows.append((*own, invoice, ts, None, None, units))
+            columns = zip(*rows, strict=True) if rows else [[]] * len(_MATCHED)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _MATCHED, strict=True)], schema=_MATCHED)
+
     schema = (
         "customer_id bigint, stock_code string, price double, cancel_invoice string, cancel_ts timestamp_ntz, "
         "sale_invoice string, sale_ts timestamp_ntz, quantity bigint"
     )
-    return ordered.mapInArrow(_match_events, schema).withColumn("amount", F.col("quantity") * F.col("price"))
+    return ordered.mapInArrow(match, schema).withColumn("amount", F.col("quantity") * F.col("price"))
 
 
 def rfm_histograms(rfm: DataFrame, bins: int = 40) -> DataFrame:
