@@ -89,3 +89,11 @@ def test_language_scores_of_odd_documents(odd_docs):
     rows = {r.doc_id: r for r in language_model.score_documents(odd_docs, F.lit(False)).collect()}
     assert len(rows) == 7 and all(math.isfinite(r.score) and r.score < 0 for r in rows.values())
     assert language_model.score_documents(odd_docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_language_scores_depend_on_word_order(spark):
+    # Made-up sentences that only test the order of words.
+    texts = ["red fox runs home", "old dog sits down"] * 40 + ["red fox runs home old dog sits down", "home red down old runs dog fox sits"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_documents(docs, F.col("doc_id") < 80).collect()}
+    assert scores[80] > scores[81] + 3
