@@ -3,10 +3,12 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from tillroll.llm import decontamination, licenses, simhash
 from tillroll.llm.components import connected_components
+from tillroll.llm.words import text_bytes
 
 
 def test_fingerprint_is_the_majority_of_shingle_hashes():
@@ -72,3 +74,20 @@ def test_license_lines(spark):
     found = licenses.find_licenses(docs).collect()
     assert [(r.doc_id, r.license, r.dice) for r in found] == [(1, "MIT", 1.0), (1, "Apache-2.0", 1.0)]
     assert text.encode()[found[0].start :][: found[0].n_bytes] == b"released under the MIT license\n"
+
+
+def names_found(*texts):
+    index = licenses.TemplateIndex(licenses.TEMPLATES, licenses.MATCH)
+    found = [set() for _ in texts]
+    for row, _, _, name, _ in index.scan(*text_bytes(pa.array(texts))):
+        found[row].add(name)
+    return found
+
+
+def test_license_notices_among_other_words():
+    # Made-up copyright lines.
+    mit = licenses.TEMPLATES["MIT"][1].split()
+    wrapped = [" ".join(mit[i : i + 9]) for i in range(0, len(mit), 9)]
+    apache = "Copyright 2019 Foo Inc. Licensed under the Apache License, Version 2.0."
+    texts = [apache, "Copyright 2020 Acme. All rights reserved.", "x y\r\n\r\n" + "\r\n".join(wrapped) + "\r\n\r\nz", "# a b\n#\n# " + "\n# ".join(wrapped) + "\n#\n# c"]
+    assert names_found(*texts) == [{"Apache-2.0"}, {"all-rights-reserved"}, {"MIT"}, {"MIT"}]

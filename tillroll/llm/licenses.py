@@ -1,13 +1,14 @@
-"""Licence notices in documents, by the Dice coefficient of word bigrams with licence templates.
+"""Licence notices and texts in documents, by the Dice coefficient of word bigrams with licence templates.
 
-Every line, and every paragraph of several lines, is compared as a whole. A coefficient
-of t needs sizes within a factor of t / (2 - t), so only templates of about the same
-size are compared, and only where a bigram of theirs occurs at all.
+Windows of about a template's size are compared with it, wherever its bigrams occur, so
+a notice may share its line with other words or be wrapped in any way. A coefficient of
+t needs t / (2 - t) of the template's bigrams, so one of its rarest ones has to occur
+and only the places around these are looked at.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -53,68 +54,104 @@ TEMPLATES = {
 MATCH = 0.8
 
 
-def _bigrams(text: bytes) -> frozenset[tuple[bytes, bytes]]:
-    words = W.plain_words(text)
-    return frozenset(zip(words, words[1:], strict=False))
-
-
-def dice(a: frozenset, b: frozenset) -> float:
-    """Twice the common part over the sum of both sizes; zero if both are empty."""
-    return 2 * len(a & b) / max(1, len(a) + len(b))
+def _bigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all word bigrams, and for each text the index of its first one; where words start, and each text's first word."""
+    starts, ends, first = W.find_words(data, offsets, W.PLAIN_GAPS)
+    return *W.shingle_hashes(W.word_hashes(W.LOWER_CASE[data], starts, ends), first, 2), starts, first
+
+
+def best_windows(own: np.ndarray, template: np.ndarray, longest: int, match: float) -> Iterator[tuple[int, float, int, int]]:
+    """(common bigrams, coefficient, first, last) of the best window from each bigram on that the template has."""
+    known = np.isin(own, template)
+    if np.count_nonzero(known) < match / (2 - match) * len(template) - 1e-9:
+        return
+    # A bigram counts once in a window: where it has no earlier use inside.
+    order = np.argsort(own, kind="stable")
+    same = own[order][1:] == own[order][:-1]
+    earlier = np.full(len(own), -1)
+    earlier[order[1:][same]] = order[:-1][same]
+    begins = np.flatnonzero(known)
+    step = max(1, (1 << 18) // longest)
+    for at in range(0, len(begins), step):
+        begin = begins[at : at + step, None]
+        place = begin + np.arange(longest)
+        inside = place < len(own)
+        place = np.minimum(place, len(own) - 1)
+        new = (earlier[place] < begin) & inside
+        common = np.cumsum(new & known[place], axis=1)
+        dice = 2 * common / (np.cumsum(new, axis=1) + len(template))
+        last = dice.argmax(axis=1)
+        for k in np.flatnonzero(dice.max(axis=1) >= match).tolist():
+            yield int(common[k, last[k]]), float(dice[k, last[k]]), int(begin[k, 0]), int(begin[k, 0] + last[k])
 
 
 class TemplateIndex:
-    """Templates by size, and the hashes of all their bigrams."""
+    """Templates by their rarest bigrams. Licences that share a paragraph share its template."""
 
     def __init__(self, templates: Mapping[str, list[str]], match: float) -> None:
         self.match = match
-        known = ((name, _bigrams(text.encode())) for name, texts in templates.items() for text in texts)
-        self.templates = sorted(((len(b), name, b) for name, b in known if b), key=lambda t: t[:2])
-        data, offsets = W.text_bytes(pa.array([t for texts in templates.values() for t in texts], pa.string()))
-        starts, ends, first = W.find_words(data, offsets, W.PLAIN_GAPS)
-        hashes = W.shingle_hashes(W.word_hashes(W.LOWER_CASE[data], starts, ends), first, 2)[0]
+        names: dict[bytes, list[str]] = defaultdict(list)
+        lengths: dict[bytes, int] = {}
+        for name, text in sorted((name, text) for name, texts in templates.items() for text in texts):
+            hashes = _bigrams(*W.text_bytes(pa.array([text])))[0]
+            key = np.unique(hashes).tobytes()
+            lengths[key] = max(len(hashes), lengths.get(key, 0))
+            if key and name not in names[key]:
+                names[key].append(name)
+        self.templates = [(n, np.frombuffer(key, np.uint64), int(lengths[key] * (2 - match) / match + 1e-9)) for key, n in names.items() if n]
+        uses = Counter(h for _, hashes, _ in self.templates for h in hashes.tolist())
+        anchors = []
+        for k, (_, hashes, _) in enumerate(self.templates):
+            may_lack = int(len(hashes) * (1 - match / (2 - match)) + 1e-9)
+            anchors += [(h, k) for h in sorted(hashes.tolist(), key=lambda h: (uses[h], h))[: may_lack + 1]]
+        anchors.sort()
+        self.anchors = np.array([h for h, _ in anchors], np.uint64)
+        self.owner = np.array([k for _, k in anchors], np.int64)
         self.maybe = np.zeros(1 << 20, dtype=bool)
-        self.maybe[hashes >> np.uint64(44)] = True
-        sizes = [size for size, _, _ in self.templates] or [0]
-        self.least = sizes[0] * match / (2 - match)
-
-    def best(self, text: bytes) -> tuple[str, float] | None:
-        """The most similar template, the first by size and name on a tie."""
-        own, found = _bigrams(text), None
-        for size, name, bigrams in self.templates:
-            if size < len(own) * self.match / (2 - self.match) or size > len(own) * (2 - self.match) / self.match:
-                continue
-            value = dice(own, bigrams)
-            if value >= self.match and (found is None or value > found[1]):
-                found = name, value
-        return found
-
-    def scan(self, data: np.ndarray, offsets: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int, int, str, float]]:
-        """(text, start, end, licence, coefficient) of the parts between edges that match a template."""
-        starts, ends, first = W.find_words(data, edges, W.PLAIN_GAPS)
-        bigrams, begin = W.shingle_hashes(W.word_hashes(W.LOWER_CASE[data], starts, ends), first, 2)
-        hits = np.diff(np.searchsorted(np.flatnonzero(self.maybe[bigrams >> np.uint64(44)]), begin))
-        # Common bigrams have to make up match / 2 of both sizes together; repeated ones only add hits.
-        for part in np.flatnonzero((hits > 0) & (hits >= self.match / 2 * self.least)).tolist():
-            a, b = int(edges[part]), int(edges[part + 1])
-            if found := self.best(data[a:b].tobytes()):
-                yield int(np.searchsorted(offsets, a, side="right")) - 1, a, b, *found
-
-
-def _edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where lines begin, and where paragraphs begin, with the end of the data."""
-    line_ends = np.flatnonzero(data == 10)
-    lines = np.unique(np.concatenate((offsets, line_ends + 1)))
-    blank = line_ends[1:][np.diff(line_ends) == 1]
-    return lines, np.unique(np.concatenate((offsets, blank + 1)))
+        self.maybe[self.anchors >> np.uint64(44)] = True
+
+    def scan(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, str, float]]:
+        """(text, start, end, licence, coefficient) of each match; of those that overlap, the one that explains most words."""
+        bigrams, begin, starts, first = _bigrams(data, offsets)
+        hit = np.flatnonzero(self.maybe[bigrams >> np.uint64(44)])
+        low = np.searchsorted(self.anchors, bigrams[hit], side="left")
+        many = np.searchsorted(self.anchors, bigrams[hit], side="right") - low
+        place, template = np.repeat(hit, many), self.owner[W.spans(low, many)]
+        row = np.searchsorted(begin, place, side="right") - 1
+        regions: dict[tuple[int, int], list[list[int]]] = defaultdict(list)
+        for r, k, at in zip(row.tolist(), template.tolist(), place.tolist(), strict=True):
+            longest, known = self.templates[k][2], regions[r, k]
+            a, b = max(int(begin[r]), at - longest), min(int(begin[r + 1]), at + longest)
+            if known and a <= known[-1][1]:
+                known[-1][1] = b
+            else:
+                known.append([a, b])
+        found = defaultdict(list)
+        for (r, k), places in regions.items():
+            _, hashes, longest = self.templates[k]
+            for a, b in places:
+                # Common bigrams count for a match, and all others of both sides against it.
+                found[r] += [(common * (2 / dice - 3), -dice, a + i, a + j, k) for common, dice, i, j in best_windows(bigrams[a:b], hashes, longest, self.match)]
+        for r in sorted(found):
+            taken, chosen = np.zeros(begin[r + 1] - begin[r] + 2, dtype=bool), []
+            for _, dice, a, b, k in sorted(found[r]):
+                i, j = a - int(begin[r]), b - int(begin[r])
+                if not taken[i + 1 : j + 2].any():
+                    taken[i : j + 3] = True
+                    chosen.append((i, j, k, -dice))
+            votes = Counter(name for _, _, k, _ in chosen for name in self.templates[k][0])
+            for i, j, k, dice in sorted(chosen):
+                name = max(self.templates[k][0], key=lambda n: votes[n])
+                after = int(first[r]) + j + 2
+                yield r, int(starts[first[r] + i]), int(starts[after] if after < first[r + 1] else offsets[r + 1]), name, dice
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, match: float = MATCH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, license, start, n_bytes, dice): every line or paragraph that matches a template.
+    """(doc_id, license, start, n_bytes, dice): every run of words that matches a template.
 
-    Case and ASCII punctuation don't count. start and n_bytes are places in the UTF-8
-    text. A paragraph is reported only if it matches better than each of its lines. Null and empty texts have
-    no notice.
+    Case, line ends and ASCII punctuation don't count. start and n_bytes are places in the
+    UTF-8 text, up to the next word. A paragraph that several licences share goes to the
+    one that more of the document matches. Null and empty texts have no notice.
     """
     index = TemplateIndex(templates, match)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -123,19 +160,13 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
         for batch in batches:
             for at, part in W.slices(batch.column(1)):
                 data, offsets = W.text_bytes(part)
-                lines, paragraphs = _edges(data, offsets)
-                found = {(row, a, b): hit for row, a, b, *hit in index.scan(data, offsets, lines)}
-                by_line = sorted((a, hit[1]) for (_, a, _), hit in found.items())
-                for row, a, b, *hit in index.scan(data, offsets, paragraphs):
-                    if all(value < hit[1] for _, value in by_line[bisect_left(by_line, (a, 0.0)) : bisect_left(by_line, (b, 0.0))]):
-                        found[row, a, b] = hit
-                keys = sorted(found)
+                found = list(index.scan(data, offsets))
                 columns = [
-                    batch.column(0).take(pa.array([at + row for row, _, _ in keys], pa.int64())),
-                    pa.array([found[k][0] for k in keys], pa.string()),
-                    pa.array([a - int(offsets[row]) for row, a, _ in keys], pa.int64()),
-                    pa.array([b - a for _, a, b in keys], pa.int64()),
-                    pa.array([found[k][1] for k in keys], pa.float64()),
+                    batch.column(0).take(pa.array([at + row for row, *_ in found], pa.int64())),
+                    pa.array([name for *_, name, _ in found], pa.string()),
+                    pa.array([a - int(offsets[row]) for row, a, *_ in found], pa.int64()),
+                    pa.array([b - a for _, a, b, *_ in found], pa.int64()),
+                    pa.array([dice for *_, dice in found], pa.float64()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "license", "start", "n_bytes", "dice"])
 
