@@ -91,3 +91,8 @@ def test_license_notices_among_other_words():
     apache = "Copyright 2019 Foo Inc. Licensed under the Apache License, Version 2.0."
     texts = [apache, "Copyright 2020 Acme. All rights reserved.", "x y\r\n\r\n" + "\r\n".join(wrapped) + "\r\n\r\nz", "# a b\n#\n# " + "\n# ".join(wrapped) + "\n#\n# c"]
     assert names_found(*texts) == [{"Apache-2.0"}, {"all-rights-reserved"}, {"MIT"}, {"MIT"}]
+
+
+def test_whole_license_texts():
+    whole = ["AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    assert names_found(*["\n\n".join(licenses.TEMPLATES[name]) for name in whole]) == [{name} for name in whole]

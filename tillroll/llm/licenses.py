@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,43 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import words as W
 
-#: Usual notices, by SPDX identifier where there is one.
-TEMPLATES = {
+_BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution.",
+    "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties, including, "
+    "but not limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed. In no event "
+    "shall the copyright holder or contributors be liable for any direct, indirect, incidental, special, exemplary, or consequential "
+    "damages (including, but not limited to, procurement of substitute goods or services; loss of use, data, or profits; or business "
+    "interruption) however caused and on any theory of liability, whether in contract, strict liability, or tort (including negligence "
+    "or otherwise) arising in any way out of the use of this software, even if advised of the possibility of such damage.",
+)
+
+#: Usual notices and short licences, by SPDX identifier where there is one.
+NOTICES = {
+    "AGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically designed "
+        "to ensure cooperation with the community in the case of network server software.",
+        "Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently offer all "
+        "users interacting with it remotely through a computer network (if your version supports such interaction) an opportunity to "
+        "receive the Corresponding Source of your version by providing access to the Corresponding Source from a network server at no "
+        "charge, through some standard or customary means of facilitating copying of software.",
+    ],
     "all-rights-reserved": ["All rights reserved."],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
     ],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
+    "BSD-2-Clause": [*_BSD_START],
+    "BSD-3-Clause": [
+        *_BSD_START,
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+        "from this software without specific prior written permission.",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    ],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
     "CC-BY-NC-4.0": [
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
@@ -41,6 +71,18 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
         "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+        "The software is provided \"as is\" and the author disclaims all warranties with regard to this software including all implied "
+        "warranties of merchantability and fitness. In no event shall the author be liable for any special, direct, indirect, or "
+        "consequential damages or any damages whatsoever resulting from loss of use, data or profits, whether in an action of contract, "
+        "negligence or other tortious action, arising out of or in connection with the use or performance of this software.",
+    ],
+    "LGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
@@ -52,6 +94,22 @@ TEMPLATES = {
 }
 
 MATCH = 0.8
+_PARAGRAPH_WORDS = 15  # shorter paragraphs of whole licences are headings, which say little
+
+
+def _all_templates() -> dict[str, list[str]]:
+    """The notices, and all paragraphs of whole licences."""
+    found = defaultdict(list, {name: [*texts] for name, texts in NOTICES.items()})
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        paragraphs = path.read_text(encoding="utf-8").replace("\f", "").split("\n\n")
+        long = [p for p in paragraphs if len(W.plain_words(p.encode())) >= _PARAGRAPH_WORDS]
+        found[path.stem] += long
+        if path.stem == "GPL-3.0":  # most of the Affero licence has the same words
+            found["AGPL-3.0"] += [p for p in long if "Affero" not in p and "GNU General" not in p]
+    return dict(found)
+
+
+TEMPLATES = _all_templates()
 
 
 def _bigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
