@@ -96,3 +96,11 @@ def test_license_notices_among_other_words():
 def test_whole_license_texts():
     whole = ["AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
     assert names_found(*["\n\n".join(licenses.TEMPLATES[name]) for name in whole]) == [{name} for name in whole]
+
+
+def test_contained_items_without_spaces():
+    # Made-up questions in Chinese and Thai.
+    items = [(1, "中国最长的河流是哪一条?"), (2, "แม่น้ำที่ยาวที่สุด")]
+    index = decontamination.index_items(items, 0.8)
+    texts = pa.array(["请问,中国最长的河流是哪一条?谢谢", "ok แม่น้ำที่ยาวที่สุด ok", "中国的河流很多,最长的是长江", None])
+    assert [(row, item, share) for row, item, share in decontamination.find_items(index, texts, 0.8)] == [(0, 1, 1.0), (1, 2, 1.0)]

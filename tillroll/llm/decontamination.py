@@ -38,11 +38,18 @@ class ItemIndex:
     shift: np.uint64
 
 
+def _words(text: bytes) -> list[bytes]:
+    data = np.frombuffer(text, np.uint8)
+    starts, ends, _ = W.find_plain_words(data, np.array([0, len(data)]))
+    lower = W.LOWER_CASE[data].tobytes()
+    return [lower[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+
+
 def index_items(rows: list[tuple[object, str]], containment: float) -> ItemIndex:
     """Items with fewer than five words have no shingle and are never found."""
     items, hashes, owner, least = [], [], [], []
     for name, text in rows:
-        words = W.plain_words((text or "").encode())
+        words = _words((text or "").encode())
         shingles = sorted({b" ".join(words[i : i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)})
         if not shingles:
             continue
@@ -68,7 +75,7 @@ def find_items(index: ItemIndex, texts: pa.Array, containment: float) -> Iterato
     """(row, item id, containment) of each item that a text contains."""
     for at, part in W.slices(texts):
         data, offsets = W.text_bytes(part)
-        starts, ends, first = W.find_words(data, offsets, W.PLAIN_GAPS)
+        starts, ends, first = W.find_plain_words(data, offsets)
         shingles, begin = W.shingle_hashes(W.word_hashes(W.LOWER_CASE[data], starts, ends), first, SHINGLE)
         hit = np.flatnonzero(index.maybe[shingles >> index.shift])
         low = np.searchsorted(index.hashes, shingles[hit], side="left")
@@ -81,7 +88,7 @@ def find_items(index: ItemIndex, texts: pa.Array, containment: float) -> Iterato
         for pair in pairs.tolist():
             row, item = divmod(pair, len(index.items))
             if row != last:
-                last, padded = row, b" " + b" ".join(W.plain_words(data[offsets[row] : offsets[row + 1]].tobytes())) + b" "
+                last, padded = row, b" " + b" ".join(_words(data[offsets[row] : offsets[row + 1]].tobytes())) + b" "
             name, wanted = index.items[item]
             share = sum(b" " + s + b" " in padded for s in wanted) / len(wanted)
             if share >= containment:
@@ -100,7 +107,8 @@ def _item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tup
 def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text", containment: float = CONTAINMENT) -> DataFrame:
     """(doc_id, item_id, containment): each item of which a document holds that share of distinct five-word shingles.
 
-    Case and ASCII punctuation don't count. Null and empty texts contain nothing. An
+    Case and ASCII punctuation don't count. Each character of a script without spaces, such
+    as Chinese or Thai, is a word. Null and empty texts contain nothing. An
     item that occurs twice is found twice. Without items or documents there are no rows.
     """
     spark = docs.sparkSession

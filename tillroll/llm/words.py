@@ -102,6 +102,40 @@ def find_words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = WHITE_S
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def _unspaced() -> np.ndarray:
+    table = np.zeros(0x110000, dtype=bool)
+    # Thai and Lao, Tibetan, Burmese, Khmer, kana, Chinese characters.
+    for low, high in ((0xE00, 0xFFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)):
+        table[low : high + 1] = True
+    return table
+
+
+#: For each code point, if its script puts no spaces between words.
+UNSPACED = _unspaced()
+
+
+def code_points(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The characters of UTF-8 text whose first bytes, none of them ASCII, are at these places."""
+    first = data[places].astype(np.uint32)
+    second, third, fourth = (data[np.minimum(places + k, len(data) - 1)].astype(np.uint32) & 0x3F for k in (1, 2, 3))
+    two, three = (first & 0x1F) << 6 | second, (first & 0x0F) << 12 | second << 6 | third
+    four = (first & 0x07) << 18 | second << 12 | third << 6 | fourth
+    return np.minimum(np.where(first < 0xE0, two, np.where(first < 0xF0, three, four)), 0x10FFFF)
+
+
+def find_plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As find_words for plain words, but each character of a script without spaces is a word."""
+    starts, ends, first = find_words(data, offsets, PLAIN_GAPS)
+    lead = np.flatnonzero(data >= 0xE0)
+    lead = lead[UNSPACED[code_points(data, lead)]]
+    if len(lead) == 0:
+        return starts, ends, first
+    cuts = np.union1d(lead, np.minimum(lead + np.where(data[lead] < 0xF0, 3, 4), len(data)))
+    starts = np.union1d(starts, cuts[cuts < len(data)][~PLAIN_GAPS[data[cuts[cuts < len(data)]]]])
+    ends = np.union1d(ends, cuts[cuts > 0][~PLAIN_GAPS[data[cuts[cuts > 0] - 1]]])
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 @cache
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     ups, downs = (np.full(n, x, dtype=np.uint64) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
