@@ -97,3 +97,11 @@ def test_language_scores_depend_on_word_order(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     scores = {r.doc_id: r.score for r in language_model.score_documents(docs, F.col("doc_id") < 80).collect()}
     assert scores[80] > scores[81] + 3
+
+
+def test_terms_in_long_quotations():
+    # Made-up sentences that only test quotations.
+    model = toxicity.ToxicityModel(build_automaton(toxicity.INSULTS))
+    long = "and so on and on " * 50
+    texts = [f'"An idiot, {long}", it went.', f'"{long}" and an idiot "{long}"', f"\xab{long} idiot {long}\xbb", "It\u2019s an idiot, isn\u2019t it"]
+    assert [(row, weight) for row, _, _, _, weight in model.hits(pa.array(texts))] == [(0, 0.25), (1, 1.0), (2, 0.25), (3, 1.0)]

@@ -14,7 +14,7 @@ import numpy as np
 
 from tillroll.llm import words as W
 
-_QUOTE, _OTHER = 34, 0xD7
+_QUOTE, _APOSTROPHE, _OTHER = 34, 39, 0xD7
 
 
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -34,7 +34,7 @@ _LOWER, GAPS = _character_tables()
 def fold(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case text with one byte for each character, and its offsets.
 
-    Characters up to U+00FF keep their number, curly quotes become straight ones, and
+    Characters up to U+00FF keep their number, curly quotes and apostrophes become straight ones, and
     all others share one letter.
     """
     follows = (data & 0xC0) == 0x80
@@ -47,6 +47,9 @@ def fold(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     marks = np.flatnonzero((first == 0xE2) & (second == 0x80))
     third = data[lead[marks] + 2]
     value[marks] = np.where((third >= 0x98) & (third <= 0x9F), _QUOTE, 32)
+    # Between letters, a curly quote is an apostrophe.
+    around = data[np.maximum(lead[marks] - 1, 0)], data[np.minimum(lead[marks] + 3, len(data) - 1)]
+    value[marks[(third == 0x99) & ~W.PLAIN_GAPS[around[0]] & ~W.PLAIN_GAPS[around[1]]]] = _APOSTROPHE
     codes[lead] = value
     places = np.concatenate(([0], np.cumsum(~follows)))
     return _LOWER[codes[~follows]], places[offsets]

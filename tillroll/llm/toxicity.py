@@ -43,14 +43,29 @@ _WINDOW = 60  # characters on each side
 _PRIOR, _PRIOR_WEIGHT = (0.02, 0.2, 0.8, 0.95), 2.0
 
 
-def _weigh(codes: np.ndarray, low: int, high: int, start: int, end: int) -> float:
-    """The weight of a term in its document: a quarter in a quotation or report, more than one if it addresses the reader."""
-    before = codes[max(low, start - 10 * _WINDOW) : start].tobytes().decode("latin-1").rpartition("\n")[2]
-    after = codes[end : min(high, end + _WINDOW)].tobytes().decode("latin-1").partition("\n")[0]
-    quoted = (before.count('"') % 2 == 1 and '"' in after) or (before.rfind("\xab") > before.rfind("\xbb") and "\xbb" in after)
-    if quoted or _REPORTS.search(before[-_WINDOW:]):
+def _lines(codes: np.ndarray, places: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the line of each of these places begins and ends."""
+    edges = np.union1d(places, np.flatnonzero(codes == 10) + 1)
+    at = np.searchsorted(edges, starts, side="right")
+    return edges[at - 1], edges[at]
+
+
+def _quoted(codes: np.ndarray, low: np.ndarray, high: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """If each of these places is inside a quotation of its line, by all quote marks of the line."""
+    marks, opening, closing = (np.flatnonzero(codes == c) for c in (34, 0xAB, 0xBB))
+    before, after = (np.searchsorted(marks, starts) - np.searchsorted(marks, low), np.searchsorted(marks, high) - np.searchsorted(marks, starts))
+    last_opening, last_closing = (np.append(-1, m)[np.searchsorted(m, starts)] for m in (opening, closing))
+    angled = (last_opening >= low) & (last_opening > last_closing) & (np.searchsorted(closing, high) > np.searchsorted(closing, starts))
+    return (before % 2 == 1) & (after > 0) | angled
+
+
+def _weigh(codes: np.ndarray, low: int, high: int, start: int, end: int, quoted: bool) -> float:
+    """The weight of a term in its line: a quarter in a quotation or report, more than one if it addresses the reader."""
+    before = codes[max(low, start - _WINDOW) : start].tobytes().decode("latin-1")
+    if quoted or _REPORTS.search(before):
         return 0.25
-    return 1.5 if _ADDRESS.search(before[-_WINDOW:] + " " + after) else 1.0
+    after = codes[end : min(high, end + _WINDOW)].tobytes().decode("latin-1")
+    return 1.5 if _ADDRESS.search(before + " " + after) else 1.0
 
 
 @dataclass(frozen=True)
@@ -65,11 +80,13 @@ class ToxicityModel:
         for first, part in W.slices(texts):
             codes, places, starts, ends = find_terms(self.automaton, *W.text_bytes(part))
             rows = np.searchsorted(places, starts, side="right") - 1
-            for row, a, b in zip(rows.tolist(), starts.tolist(), ends.tolist(), strict=True):
+            begin, end = _lines(codes, places, starts)
+            quoted = _quoted(codes, begin, end, starts)
+            for row, a, b, *line, inside in zip(rows.tolist(), starts.tolist(), ends.tolist(), begin.tolist(), end.tolist(), quoted.tolist(), strict=True):
                 word = codes[a:b].tobytes().decode("latin-1")
                 if word not in self.harmless:
                     low = int(places[row])
-                    yield first + row, word, a - low, b - low, _weigh(codes, low, int(places[row + 1]), a, b)
+                    yield first + row, word, a - low, b - low, _weigh(codes, *line, a, b, inside)
 
 
 def level(weight: float) -> int:
