@@ -5,6 +5,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -105,3 +106,12 @@ def test_terms_in_long_quotations():
     long = "and so on and on " * 50
     texts = [f'"An idiot, {long}", it went.', f'"{long}" and an idiot "{long}"', f"\xab{long} idiot {long}\xbb", "It\u2019s an idiot, isn\u2019t it"]
     assert [(row, weight) for row, _, _, _, weight in model.hits(pa.array(texts))] == [(0, 0.25), (1, 1.0), (2, 0.25), (3, 1.0)]
+
+
+def test_terms_of_other_scripts():
+    # Made-up terms: harmless words that stand for insults.
+    model = toxicity.ToxicityModel(build_automaton(toxicity.INSULTS, ["чайни", "茶壶"]))
+    assert [(row, word) for row, word, *_ in model.hits(pa.array(["Чайники", "собака", "你是茶壶", "你是朋友"]))] == [(0, "чайники"), (2, "茶壶")]
+    labels, texts = np.array([True, False]), pa.array(["чайник", "собака"])
+    names, toxic, _ = next(toxicity._stem_counts(model.automaton, labels & False, texts))
+    assert {"чайн", "соба"} <= set(names) and not toxic.any()

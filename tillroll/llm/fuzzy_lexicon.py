@@ -7,6 +7,7 @@ after a few characters.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -14,17 +15,20 @@ import numpy as np
 
 from tillroll.llm import words as W
 
-_QUOTE, _APOSTROPHE, _OTHER = 34, 39, 0xD7
+_QUOTE, _APOSTROPHE = 34, 39
+_UNSPACED_LETTERS = 8  # how much of a text without spaces is looked at from each letter on
 
 
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
-    lower = np.arange(256, dtype=np.uint8)
-    lower[65:91] += 32
-    lower[0xC0:0xDF] += 32
-    lower[0xD7] = 0xD7
-    gaps = np.ones(256, dtype=bool)
-    gaps[[*range(48, 58), *range(97, 123), ord("@"), _OTHER, *range(0xDF, 0x100)]] = False
-    gaps[0xF7] = True
+    lower, gaps = np.arange(0x110000, dtype=np.uint32), np.zeros(0x110000, dtype=bool)
+    for c in range(0x20000):
+        letter = chr(c)
+        small = letter.lower()
+        if len(small) == 1:
+            lower[c] = ord(small)
+        gaps[c] = not letter.isalnum() and unicodedata.category(letter)[0] != "M"
+    gaps[0x80:0xC0] = True
+    gaps[ord("@")] = False
     return lower, gaps
 
 
@@ -32,34 +36,44 @@ _LOWER, GAPS = _character_tables()
 
 
 def fold(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case text with one byte for each character, and its offsets.
-
-    Characters up to U+00FF keep their number, curly quotes and apostrophes become straight ones, and
-    all others share one letter.
-    """
+    """Lower-case text as code points, and its offsets. Curly quotes and apostrophes become straight ones."""
     follows = (data & 0xC0) == 0x80
-    codes = data.copy()
+    codes = data.astype(np.uint32)
     lead = np.flatnonzero(data >= 0xC0)
-    first, second = data[lead], data[lead + 1]
-    value = np.full(len(lead), _OTHER, dtype=np.uint8)
-    value[first == 0xC3] = second[first == 0xC3] + 0x40
-    value[first == 0xC2] = second[first == 0xC2]
-    marks = np.flatnonzero((first == 0xE2) & (second == 0x80))
-    third = data[lead[marks] + 2]
-    value[marks] = np.where((third >= 0x98) & (third <= 0x9F), _QUOTE, 32)
+    value = W.code_points(data, lead)
+    curly = np.flatnonzero((value >= 0x2018) & (value <= 0x201F))
     # Between letters, a curly quote is an apostrophe.
-    around = data[np.maximum(lead[marks] - 1, 0)], data[np.minimum(lead[marks] + 3, len(data) - 1)]
-    value[marks[(third == 0x99) & ~W.PLAIN_GAPS[around[0]] & ~W.PLAIN_GAPS[around[1]]]] = _APOSTROPHE
+    around = data[np.maximum(lead[curly] - 1, 0)], data[np.minimum(lead[curly] + 3, len(data) - 1)]
+    inner = (value[curly] == 0x2019) & ~W.PLAIN_GAPS[around[0]] & ~W.PLAIN_GAPS[around[1]]
+    value[curly] = np.where(inner, _APOSTROPHE, _QUOTE)
     codes[lead] = value
     places = np.concatenate(([0], np.cumsum(~follows)))
     return _LOWER[codes[~follows]], places[offsets]
 
 
+def text_of(codes: np.ndarray) -> str:
+    return codes.astype("<u4").tobytes().decode("utf-32-le", "replace")
+
+
+def folded_words(codes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where words start and end, and each text's first word. In scripts without spaces a word may start at each letter."""
+    starts, ends, first = W.find_words(codes, places, GAPS)
+    unspaced = W.UNSPACED[codes] & ~GAPS[codes]
+    dense = np.flatnonzero(unspaced)
+    if len(dense) == 0:
+        return starts, ends, first
+    after = dense[dense + 1 < len(codes)] + 1
+    every = np.union1d(np.union1d(starts, dense), after[~GAPS[codes[after]]])
+    run = ends[np.searchsorted(ends, every, side="right")]
+    stop = np.where(unspaced[every], every + _UNSPACED_LETTERS, np.append(dense, len(codes))[np.searchsorted(dense, every)])
+    return every, np.minimum(run, stop), np.searchsorted(every, places)
+
+
 @dataclass(frozen=True)
 class Automaton:
     """A deterministic automaton over folded words. State 0 is dead, state 1 is the start."""
 
-    kinds: np.ndarray  # character -> column of the table
+    kinds: np.ndarray  # character -> column of the table; the last one is for all further characters
     table: np.ndarray
     accepts: np.ndarray
     sure: int  # the state that accepts whatever follows, or -1
@@ -72,7 +86,7 @@ def build_automaton(terms: Iterable[str], stems: Iterable[str] = (), fuzzy_from:
 
     def add(term: str, root: int, ends: set[int]) -> None:
         node = root
-        for c in term.encode("latin-1", "replace"):
+        for c in map(ord, term):
             if c not in children[node]:
                 children[node][c] = len(children)
                 children.append({})
@@ -90,7 +104,7 @@ def build_automaton(terms: Iterable[str], stems: Iterable[str] = (), fuzzy_from:
         fuzzy.update(below)
 
     letters = sorted({c for node in children for c in node})
-    kinds = np.zeros(256, dtype=np.uint8)
+    kinds = np.zeros(max(letters, default=0) + 2, dtype=np.uint16)
     kinds[letters] = np.arange(1, len(letters) + 1)
 
     def close(items: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
@@ -132,7 +146,7 @@ def accepted(automaton: Automaton, codes: np.ndarray, starts: np.ndarray, ends:
     at, to, state = starts, ends, np.ones(len(starts), dtype=np.int64)
     found = []
     while len(word):
-        state = flat[state * width + automaton.kinds[codes[at]]].astype(np.int64)
+        state = flat[state * width + automaton.kinds[np.minimum(codes[at], len(automaton.kinds) - 1)]].astype(np.int64)
         at = at + 1
         done = (at == to) | (state == automaton.sure)
         found.append(word[done & automaton.accepts[state]])
@@ -144,6 +158,6 @@ def accepted(automaton: Automaton, codes: np.ndarray, starts: np.ndarray, ends:
 def find_terms(automaton: Automaton, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Folded text, its offsets, and where accepted words start and end in it."""
     codes, places = fold(data, offsets)
-    starts, ends, _ = W.find_words(codes, places, GAPS)
+    starts, ends, _ = folded_words(codes, places)
     hits = accepted(automaton, codes, starts, ends)
     return codes, places, starts[hits], ends[hits]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm import words as W
-from tillroll.llm.fuzzy_lexicon import GAPS, Automaton, build_automaton, find_terms
+from tillroll.llm.fuzzy_lexicon import Automaton, build_automaton, find_terms, folded_words, text_of
 from tillroll.llm.quality_rules import bounded_sample
 from tillroll.session import cut_lineage
 
@@ -61,10 +61,10 @@ def _quoted(codes: np.ndarray, low: np.ndarray, high: np.ndarray, starts: np.nda
 
 def _weigh(codes: np.ndarray, low: int, high: int, start: int, end: int, quoted: bool) -> float:
     """The weight of a term in its line: a quarter in a quotation or report, more than one if it addresses the reader."""
-    before = codes[max(low, start - _WINDOW) : start].tobytes().decode("latin-1")
+    before = text_of(codes[max(low, start - _WINDOW) : start])
     if quoted or _REPORTS.search(before):
         return 0.25
-    after = codes[end : min(high, end + _WINDOW)].tobytes().decode("latin-1")
+    after = text_of(codes[end : min(high, end + _WINDOW)])
     return 1.5 if _ADDRESS.search(before + " " + after) else 1.0
 
 
@@ -83,7 +83,7 @@ class ToxicityModel:
             begin, end = _lines(codes, places, starts)
             quoted = _quoted(codes, begin, end, starts)
             for row, a, b, *line, inside in zip(rows.tolist(), starts.tolist(), ends.tolist(), begin.tolist(), end.tolist(), quoted.tolist(), strict=True):
-                word = codes[a:b].tobytes().decode("latin-1")
+                word = text_of(codes[a:b])
                 if word not in self.harmless:
                     low = int(places[row])
                     yield first + row, word, a - low, b - low, _weigh(codes, *line, a, b, inside)
@@ -94,32 +94,36 @@ def level(weight: float) -> int:
     return 0 if weight == 0 else 1 if weight < 0.75 else 2 if weight <= 1.25 else 3
 
 
-def _stem_counts(seeds: Automaton, toxic: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First letters of words, 4 to 8 of them as a number, with the toxic and the other documents that have them.
+def _stem_counts(seeds: Automaton, toxic: np.ndarray, texts: pa.Array) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+    """First letters of words, 4 to 8 of them, with the toxic and the other documents that have them.
 
-    Toxic documents with a known term are left out: something else has to explain the rest.
+    Scripts without spaces have shorter words, so two letters are enough there. Toxic
+    documents with a known term are left out: something else has to explain the rest.
     """
-    keys, flags = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for first, part in W.slices(texts):
-        data, offsets = W.text_bytes(part)
-        codes, places, known, _ = find_terms(seeds, data, offsets)
-        starts, ends, begin = W.find_words(codes, places, GAPS)
+        codes, places, known, _ = find_terms(seeds, *W.text_bytes(part))
+        starts, ends, begin = folded_words(codes, places)
         doc = np.repeat(np.arange(len(part)), np.diff(begin))
         label = toxic[first : first + len(part)]
         explained = np.zeros(len(part), dtype=bool)
         explained[np.searchsorted(places, known, side="right") - 1] = True
         number = np.zeros(len(starts), dtype=np.uint64)
+        keys, flags, begins, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for k in range(8):
             there = np.flatnonzero((starts + k < ends) & ~(explained & label)[doc])
             starts, ends, doc, number = starts[there], ends[there], doc[there], number[there]
-            number = (number << np.uint64(8)) | codes[starts + k]
-            if k >= 3:
-                one = np.unique(W.mix(number) + doc.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93), return_index=True)[1]
-                keys.append(number[one])
-                flags.append(label[doc[one]].astype(np.int64))
-    key, index = np.unique(np.concatenate(keys), return_inverse=True)
-    flag = np.concatenate(flags)
-    return key, np.bincount(index, flag, len(key)).astype(np.int64), np.bincount(index, 1 - flag, len(key)).astype(np.int64)
+            number = W.mix(number * np.uint64(0x9E3779B97F4A7C15) + codes[starts + k] + np.uint64(1))
+            long = np.flatnonzero(W.UNSPACED[codes[starts]] | (k >= 3)) if k else np.empty(0, np.int64)
+            one = long[np.unique(number[long] + doc[long].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93), return_index=True)[1]]
+            keys.append(number[one])
+            flags.append(label[doc[one]].astype(np.int64))
+            begins.append(starts[one])
+            sizes.append(np.full(len(one), k + 1))
+        key, example, index = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        flag, begin, size = np.concatenate(flags), np.concatenate(begins)[example], np.concatenate(sizes)[example]
+        text, ends = text_of(codes[W.spans(begin, size)]), np.cumsum(size)
+        names = [text[b - n : b] for b, n in zip(ends.tolist(), size.tolist(), strict=True)]
+        yield names, np.bincount(index, flag, len(key)).astype(np.int64), np.bincount(index, 1 - flag, len(key)).astype(np.int64)
 
 
 def choose_stems(counts: dict[str, tuple[int, int]], share: float, candidates: Callable[[int], int]) -> list[str]:
@@ -178,8 +182,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stem, toxic, other = _stem_counts(seeds, batch.column(0).to_numpy(zero_copy_only=False), batch.column(1))
-            yield pa.RecordBatch.from_arrays([pa.array(stem.view(np.int64)), pa.array(toxic), pa.array(other)], names=["stem", "toxic", "other"])
+            for stem, toxic, other in _stem_counts(seeds, batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)):
+                yield pa.RecordBatch.from_arrays([pa.array(stem, pa.string()), pa.array(toxic), pa.array(other)], names=["stem", "toxic", "other"])
 
     def find(model: ToxicityModel) -> list[tuple[bool, dict[str, float]]]:
         """For each training document its label and the weight of each word found; there are at most about ``rows``."""
@@ -190,11 +194,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
     n_toxic, n_other = sum(t and not h for t, h in first), sum(not t for t, _ in first)
     stems: list[str] = []
     if n_toxic and n_other:
-        counted = training.mapInArrow(count, "stem long, toxic long, other long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+        counted = training.mapInArrow(count, "stem string, toxic long, other long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         counted = cut_lineage(counted.where("toxic + other >= 3"), "stems")
         sizes = {r.n: r["count"] for r in counted.groupBy(F.least(F.col("toxic") + F.col("other"), F.lit(1000)).alias("n")).count().collect()}
         likely = counted.where("toxic >= 3 and toxic >= 0.9 * (toxic + other)").collect()
-        names = {np.int64(r.stem).tobytes()[::-1].lstrip(b"\0").decode("latin-1"): (r.toxic, r.other) for r in likely}
+        names = {r.stem: (r.toxic, r.other) for r in likely}
         stems = choose_stems(names, n_toxic / (n_toxic + n_other), lambda n: sum(c for size, c in sizes.items() if size >= min(n, 1000)))
         stems = cover(stems, find(ToxicityModel(build_automaton(INSULTS, stems))))
 
