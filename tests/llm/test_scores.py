@@ -115,3 +115,10 @@ def test_terms_of_other_scripts():
     labels, texts = np.array([True, False]), pa.array(["чайник", "собака"])
     names, toxic, _ = next(toxicity._stem_counts(model.automaton, labels & False, texts))
     assert {"чайн", "соба"} <= set(names) and not toxic.any()
+
+
+def test_misspelled_stems():
+    # Made-up words that stand for insults.
+    model = toxicity.ToxicityModel(build_automaton([], ["vequil"]))
+    texts = pa.array(["vequilia", "vexuilia", "vquilia", "veqquilia", "vexxilia"])
+    assert [row for row, *_ in model.hits(texts)] == [0, 1, 2, 3]

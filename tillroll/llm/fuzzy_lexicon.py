@@ -79,8 +79,11 @@ class Automaton:
     sure: int  # the state that accepts whatever follows, or -1
 
 
-def build_automaton(terms: Iterable[str], stems: Iterable[str] = (), fuzzy_from: int = 5) -> Automaton:
-    """Accepts terms, also with one edit if they have ``fuzzy_from`` letters or more, and every word that begins with a stem."""
+def build_automaton(terms: Iterable[str], stems: Iterable[str] = (), fuzzy_from: int = 5, stem_edits: bool = True) -> Automaton:
+    """Accepts terms and every word that begins with a stem.
+
+    Terms of ``fuzzy_from`` letters or more may have one edit, and so may such stems unless ``stem_edits`` is false.
+    """
     children: list[dict[int, int]] = [{}, {}]  # node 0: root of what may have an edit; node 1: root of the rest
     final, open_end = set(), set()
 
@@ -97,7 +100,7 @@ def build_automaton(terms: Iterable[str], stems: Iterable[str] = (), fuzzy_from:
     for term in sorted(set(terms)):
         add(term, 0 if len(term) >= fuzzy_from else 1, final)
     for stem in sorted(set(stems)):
-        add(stem, 1, open_end)
+        add(stem, 0 if stem_edits and len(stem) >= fuzzy_from else 1, open_end)
     stack = [0]
     while stack:
         stack += (below := list(children[stack.pop()].values()))

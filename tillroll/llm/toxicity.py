@@ -200,7 +200,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
         likely = counted.where("toxic >= 3 and toxic >= 0.9 * (toxic + other)").collect()
         names = {r.stem: (r.toxic, r.other) for r in likely}
         stems = choose_stems(names, n_toxic / (n_toxic + n_other), lambda n: sum(c for size, c in sizes.items() if size >= min(n, 1000)))
-        stems = cover(stems, find(ToxicityModel(build_automaton(INSULTS, stems))))
+        stems = cover(stems, find(ToxicityModel(build_automaton(INSULTS, stems, stem_edits=False))))
 
     automaton = build_automaton(INSULTS, stems)
     found = find(ToxicityModel(automaton))
