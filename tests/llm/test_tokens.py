@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tillroll.llm import bpe, simple8b, token_counts, token_files
+from tillroll.llm import bpe, marked_words, simple8b, token_counts, token_files
 from tillroll.session import scratch_path
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -63,3 +63,25 @@ def test_encoding_keeps_other_columns(odd_docs):
     coded = bpe.add_decoded_text(bpe.add_token_ids(odd_docs, path(FILES[0])), path(FILES[0]))
     assert set(coded.columns) == {*odd_docs.columns, "decoded"}
     assert {r.doc_id: r.decoded for r in coded.where("doc_id in (3, 4)").collect()} == {3: "", 4: ""}
+
+
+PIECES = "piece_bpe_32k.model"
+
+
+def test_pieces_and_joined_texts_equal_the_library(spark, odd_docs):
+    table = marked_words.WordTable(path(PIECES))
+    texts = [*TEXTS, " ", "  ", "▁", "a▁ b ", "<s>x</s> <0x41>", "ﬁ\x00", "word\tword  " * 1000]
+    for _ in range(2):  # the second time all words are in the table
+        ids, offsets = marked_words.encode_array(table, pa.array([*texts, None]))
+        assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)] == table.model.encode([*texts, ""])
+    coded = marked_words.add_joined_text(marked_words.add_piece_ids(odd_docs, path(PIECES)), path(PIECES))
+    assert set(coded.columns) == {*odd_docs.columns, "decoded"}
+    for row in coded.collect():
+        assert row.ids == table.model.encode(row.text or "") and row.decoded == (row.text or "")
+    assert marked_words.add_piece_ids(odd_docs.limit(0), path(PIECES)).count() == 0
+
+
+@pytest.mark.parametrize("ids", [[], [0], [1, 259], [259, 2, 300], [230, 35, 3], [35, 300], [28705, 28705]])
+def test_any_ids_decode_as_in_the_library(ids):
+    pieces = marked_words.piece_bytes(path(PIECES))
+    assert pieces.decode(np.array(ids, np.int64)) == pieces.model.decode(ids)
