@@ -112,7 +112,10 @@ class PieceBytes:
         return self.model.decode(ids.tolist())
 
 
-piece_bytes = cache(PieceBytes)
+@cache
+def piece_bytes(model_file: str) -> PieceBytes:
+    """The pieces as this worker keeps them."""
+    return PieceBytes(model_file)
 
 
 def add_piece_ids(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
