@@ -98,6 +98,12 @@ def test_whole_license_texts():
     assert names_found(*["\n\n".join(licenses.TEMPLATES[name]) for name in whole]) == [{name} for name in whole]
 
 
+def test_short_items_are_found_as_a_whole():
+    index = decontamination.index_items([("a", "What is Love, baby?"), ("b", "ok"), ("c", " ?! ")], 0.8)
+    texts = pa.array(["so WHAT is love baby", "what is love", "love baby what is", "not ok.", "okay", ""])
+    assert [(row, item) for row, item, _ in decontamination.find_items(index, texts, 0.8)] == [(0, "a"), (3, "b")]
+
+
 def test_contained_items_without_spaces():
     # Made-up questions in Chinese and Thai.
     items = [(1, "中国最长的河流是哪一条?"), (2, "แม่น้ำที่ยาวที่สุด")]

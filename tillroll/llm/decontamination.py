@@ -36,6 +36,7 @@ class ItemIndex:
     least: np.ndarray  # shingles that a document needs at least, by item
     maybe: np.ndarray  # for the first bits of a hash, if any sketch hash has them
     shift: np.uint64
+    lengths: tuple[int, ...]  # words in a shingle: five, and fewer for items that are shorter
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -46,17 +47,19 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def index_items(rows: list[tuple[object, str]], containment: float) -> ItemIndex:
-    """Items with fewer than five words have no shingle and are never found."""
-    items, hashes, owner, least = [], [], [], []
+    """An item with fewer than five words is one shingle. Items without words are never found."""
+    items, hashes, owner, least, lengths = [], [], [], [], set()
     for name, text in rows:
         words = _words((text or "").encode())
-        shingles = sorted({b" ".join(words[i : i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)})
-        if not shingles:
+        if not words:
             continue
+        length = min(SHINGLE, len(words))
+        lengths.add(length)
+        shingles = sorted({b" ".join(words[i : i + length]) for i in range(len(words) - length + 1)})
         size_class = 1 << len(shingles).bit_length()  # above all sizes of its class
         data = np.frombuffer(b" ".join(words), np.uint8)
         starts, ends, first = W.find_words(data, np.array([0, len(data)]))
-        own = np.unique(W.shingle_hashes(W.word_hashes(data, starts, ends), first, SHINGLE)[0])
+        own = np.unique(W.shingle_hashes(W.word_hashes(data, starts, ends), first, length)[0])
         sketch = own[: math.floor((1 - containment) * size_class + 1e-9) + 1]
         hashes.append(sketch)
         owner.append(np.full(len(sketch), len(items)))
@@ -68,7 +71,7 @@ def index_items(rows: list[tuple[object, str]], containment: float) -> ItemIndex
     maybe, shift = np.zeros(1 << bits, dtype=bool), np.uint64(64 - bits)
     maybe[all_hashes >> shift] = True
     owners = np.concatenate(owner)[order] if owner else np.empty(0, np.int64)
-    return ItemIndex(items, all_hashes[order], owners, np.array(least, dtype=np.int64), maybe, shift)
+    return ItemIndex(items, all_hashes[order], owners, np.array(least, dtype=np.int64), maybe, shift, tuple(sorted(lengths)))
 
 
 def find_items(index: ItemIndex, texts: pa.Array, containment: float) -> Iterator[tuple[int, object, float]]:
@@ -76,16 +79,18 @@ def find_items(index: ItemIndex, texts: pa.Array, containment: float) -> Iterato
     for at, part in W.slices(texts):
         data, offsets = W.text_bytes(part)
         starts, ends, first = W.find_plain_words(data, offsets)
-        shingles, begin = W.shingle_hashes(W.word_hashes(W.LOWER_CASE[data], starts, ends), first, SHINGLE)
-        hit = np.flatnonzero(index.maybe[shingles >> index.shift])
-        low = np.searchsorted(index.hashes, shingles[hit], side="left")
-        many = np.searchsorted(index.hashes, shingles[hit], side="right") - low
-        row = np.searchsorted(begin, np.repeat(hit, many), side="right") - 1
-        item = index.owner[W.spans(low, many)]
-        fits = np.diff(begin)[row] >= index.least[item]
-        pairs = np.unique(row[fits] * max(len(index.items), 1) + item[fits])
+        words, pairs = W.word_hashes(W.LOWER_CASE[data], starts, ends), [np.empty(0, np.int64)]
+        for length in index.lengths:
+            shingles, begin = W.shingle_hashes(words, first, length)
+            hit = np.flatnonzero(index.maybe[shingles >> index.shift])
+            low = np.searchsorted(index.hashes, shingles[hit], side="left")
+            many = np.searchsorted(index.hashes, shingles[hit], side="right") - low
+            row = np.searchsorted(begin, np.repeat(hit, many), side="right") - 1
+            item = index.owner[W.spans(low, many)]
+            fits = np.diff(begin)[row] >= index.least[item]
+            pairs.append(row[fits] * max(len(index.items), 1) + item[fits])
         last, padded = -1, b""
-        for pair in pairs.tolist():
+        for pair in np.unique(np.concatenate(pairs)).tolist():
             row, item = divmod(pair, len(index.items))
             if row != last:
                 last, padded = row, b" " + b" ".join(_words(data[offsets[row] : offsets[row + 1]].tobytes())) + b" "
@@ -107,7 +112,7 @@ def _item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tup
 def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text", containment: float = CONTAINMENT) -> DataFrame:
     """(doc_id, item_id, containment): each item of which a document holds that share of distinct five-word shingles.
 
-    Case and ASCII punctuation don't count. Each character of a script without spaces, such
+    An item with fewer words has to be there as a whole. Case and ASCII punctuation don't count. Each character of a script without spaces, such
     as Chinese or Thai, is a word. Null and empty texts contain nothing. An
     item that occurs twice is found twice. Without items or documents there are no rows.
     """

@@ -38,6 +38,7 @@ INSULTS = (
 _REPORTS = re.compile(r"\b(?:said|says|wrote|writes|called|calls|calling|quotes?|quoted|words?|terms?|slurs?|insults?|means|reads)\b[^.!?\n]{0,24}$")
 _ADDRESS = re.compile(r"\b(?:you|your|you're|u|ur)\b")
 _WINDOW = 60  # characters on each side
+_SLICE_BYTES = 2 << 20  # text that is folded to code points at once
 
 #: Chances of a toxic document, by level, before any labels are seen, and how many documents they count as.
 _PRIOR, _PRIOR_WEIGHT = (0.02, 0.2, 0.8, 0.95), 2.0
@@ -77,7 +78,7 @@ class ToxicityModel:
 
     def hits(self, texts: pa.Array) -> Iterator[tuple[int, str, int, int, float]]:
         """(row, word, start, end, weight) of each term found; positions count characters."""
-        for first, part in W.slices(texts):
+        for first, part in W.slices(texts, _SLICE_BYTES):
             codes, places, starts, ends = find_terms(self.automaton, *W.text_bytes(part))
             rows = np.searchsorted(places, starts, side="right") - 1
             begin, end = _lines(codes, places, starts)
@@ -100,7 +101,7 @@ def _stem_counts(seeds: Automaton, toxic: np.ndarray, texts: pa.Array) -> Iterat
     Scripts without spaces have shorter words, so two letters are enough there. Toxic
     documents with a known term are left out: something else has to explain the rest.
     """
-    for first, part in W.slices(texts):
+    for first, part in W.slices(texts, _SLICE_BYTES):
         codes, places, known, _ = find_terms(seeds, *W.text_bytes(part))
         starts, ends, begin = folded_words(codes, places)
         doc = np.repeat(np.arange(len(part)), np.diff(begin))
