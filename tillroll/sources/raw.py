@@ -17,6 +17,8 @@ line, number or date fails the job (ANSI mode).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,14 +97,28 @@ def _decoded_line() -> Column:
     return F.regexp_replace(F.decode(F.col("raw"), "ISO-8859-1"), "\r$", "")
 
 
-def _split_fields(text: Column) -> Column:
+def typed_fields(field: Callable[[str], Column]) -> list[Column]:
+    """The columns of an invoice line from its text fields; field: gives a field by its common name."""
+    return [
+        field("invoice").alias("invoice"),
+        field("stock_code").alias("stock_code"),
+        field("description").alias("description"),
+        field("quantity").cast("bigint").alias("quantity"),
+        parse_text_ts(field("invoice_ts")).alias("invoice_ts"),
+        field("price").cast("double").alias("price"),
+        field("customer_id").cast("double").cast("bigint").alias("customer_id"),
+        field("country").alias("country"),
+    ]
+
+
+def split_fields(text: Column) -> Column:
     """CSV fields of one line as an array of strings (quotes removed)."""
     ddl = ", ".join(f"{f} STRING" for f in _CSV_FIELDS)
     parsed = F.from_csv(text, ddl, _CSV_OPTIONS)
     return F.array(*[parsed[f] for f in _CSV_FIELDS])
 
 
-def _canonical_header(name: Column) -> Column:
+def canonical_header(name: Column) -> Column:
     trimmed = F.trim(name)
     mapped = F.lower(trimmed)
     for raw_name, common in CSV_HEADER_ALIASES.items():
@@ -112,7 +128,7 @@ def _canonical_header(name: Column) -> Column:
 
 def csv_headers(drops: DataFrame) -> DataFrame:
     """One row per file: the 1-based position of each common column."""
-    names = F.transform(_split_fields(_decoded_line()), _canonical_header)
+    names = F.transform(split_fields(_decoded_line()), canonical_header)
     headers = drops.where(F.col("line_no") == 1).select("file_name", names.alias("names"))
     return headers.select(
         "file_name",
@@ -130,7 +146,7 @@ def parse_csv_drops(drops: DataFrame) -> DataFrame:
     file without a header line.
     """
     data = drops.where(F.col("line_no") > 1).select(
-        "file_name", "line_no", _split_fields(_decoded_line()).alias("fields")
+        "file_name", "line_no", split_fields(_decoded_line()).alias("fields")
     )
     joined = data.join(csv_headers(drops).withColumn("has_header", F.lit(True)), "file_name", "left")
     no_header = F.raise_error(F.concat(F.lit("no header line in "), F.col("file_name")))
@@ -139,18 +155,7 @@ def parse_csv_drops(drops: DataFrame) -> DataFrame:
         place = F.when(F.col("has_header"), F.col(f"pos_{name}")).otherwise(no_header.cast("int"))
         return missing_to_null(F.element_at("fields", place))
 
-    return joined.select(
-        "file_name",
-        "line_no",
-        field("invoice").alias("invoice"),
-        field("stock_code").alias("stock_code"),
-        field("description").alias("description"),
-        field("quantity").cast("bigint").alias("quantity"),
-        parse_text_ts(field("invoice_ts")).alias("invoice_ts"),
-        field("price").cast("double").alias("price"),
-        field("customer_id").cast("double").cast("bigint").alias("customer_id"),
-        field("country").alias("country"),
-    )
+    return joined.select("file_name", "line_no", *typed_fields(field))
 
 
 def csv_lines(drops: DataFrame) -> DataFrame:
