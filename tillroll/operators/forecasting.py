@@ -2,29 +2,33 @@
 
 The training frame has one row per (keys, date): 7 calendar features, lags
 1/7/14/28 and trailing 7/28-day means of the eight daily series (55
-features) and the seven metrics as labels.  One MLlib regressor per metric
-is fitted on the rows of every key together (pooled).
-
-Forecasting is recursive and runs for all keys at once: each key's state
-row holds the last 28 values of every series; each step builds the next
-date's feature row from that state exactly as the training frame defines
-it, scores it with the seven models, clips at 0, appends the predictions
-and recomputes the average order value.  The state is checkpointed every
-step, so lineage stays short.
+features) and the seven metrics as labels.  One model per metric is fitted
+on the rows of every key together (pooled).  A frame of some 100,000 rows
+fits in a task, so the metrics are fitted side by side, one task each;
+larger frames stay spread out and go to MLlib.
+
+Forecasting is recursive: each key's state row holds the last 28 values of
+every series.  A task takes its keys through all steps at once: it builds
+the next date's feature rows exactly as the training frame defines them,
+scores them, clips at 0, appends the predictions and recomputes the average
+order value.
 """
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import timeseries as ts
-from tillroll.session import checkpoint_dir, cut_lineage, read_or_empty
+from tillroll.operators.boosted_trees import Trees, fit_trees, from_mllib
+from tillroll.session import cut_lineage
 
 # Boosting hyperparameters: squared loss, learning rate 0.05, depth 4, 400
 # trees, at least 10 rows per leaf, seed 0.
@@ -37,6 +41,8 @@ GBT_PARAMS = {
     "seed": 0,
 }
 HISTORY = max(ts.LAGS + ts.ROLLING_WINDOWS)
+#: Training rows that one task can take; they need about 1 KB each.
+TASK_ROWS = 200_000
 
 
 def lag_name(series: str, lag: int) -> str:
@@ -70,60 +76,64 @@ def training_frame(series: DataFrame, keys=()) -> DataFrame:
     return frame.dropna(subset=FEATURES)
 
 
-def _fingerprint(frame: DataFrame, params: dict) -> str:
-    """Content hash of a training frame and the hyperparameters."""
-    cols = [c for c in frame.columns]
-    row = frame.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)")).alias("h"),
-    ).collect()[0]
-    text = f"{row['n']}|{row['h']}|{sorted(params.items())}|{cols}"
-    return hashlib.sha256(text.encode()).hexdigest()[:24]
-
-
-def gbt_fit(frame: DataFrame, metrics=ts.METRICS, params: dict | None = None, reuse: bool = True) -> dict:
-    """One boosted-tree regressor per metric, fitted concurrently.
-
-    With ``reuse``, fitted models are saved under the shared checkpoint
-    folder by a content hash of the frame and parameters, and loaded again
-    by later runs over the same training data."""
+def gbt_fit(frame: DataFrame, metrics=ts.METRICS, params: dict | None = None, task_rows: int = TASK_ROWS) -> dict[str, Trees]:
+    """One boosted-tree model per metric, fitted concurrently."""
     params = {**GBT_PARAMS, **(params or {})}
-    data = cut_lineage(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(frame).coalesce(1))
-    spark = frame.sparkSession
-    store = checkpoint_dir(spark) if reuse else None
-    base = f"{store.rstrip('/')}/gbt-models/{_fingerprint(frame, params)}" if store else None
-
-    def fit(metric: str):
-        path = f"{base}/{metric}" if base else None
-        if path:
-            if not read_or_empty(spark, f"{path}-saved", "metric string").isEmpty():
-                return GBTRegressionModel.load(path)
+    frame = cut_lineage(frame, "training-frame")
+    rows = frame.count()
+    return _fit_in_tasks(frame, metrics, params) if rows <= task_rows else _fit_spread_out(frame, metrics, params, rows)
+
+
+def _fit_in_tasks(frame: DataFrame, metrics, params: dict) -> dict[str, Trees]:
+    labels = [F.struct(F.lit(k).alias("metric"), F.col(m).cast("double").alias("label")) for k, m in enumerate(metrics)]
+    order = [c for c in frame.columns if c not in {*FEATURES, *ts.METRICS}]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        metric, label = (np.concatenate([b.column(k).to_numpy() for b in parts] or [np.empty(0)]) for k in (0, 1))
+        x = np.concatenate([b.column(2).flatten().to_numpy() for b in parts] or [np.empty(0)]).reshape(-1, len(FEATURES))
+        for k in np.unique(metric).tolist():
+            own = metric == k
+            model = fit_trees(x[own], label[own], params["maxIter"], params["maxDepth"], params["stepSize"], params["minInstancesPerNode"], params["maxBins"])
+            columns = [[v] for v in (k, model.start, model.feature.ravel(), model.bound.ravel(), model.value.ravel(), model.importance, model.rows)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+
+    numbers = pa.list_(pa.float64())
+    names, types = ["metric", "start", "feature", "bound", "value", "importance", "rows"], [pa.int32(), pa.float64(), pa.list_(pa.int64()), numbers, numbers, numbers, pa.int64()]
+    long = frame.select(*order, F.array(*FEATURES).alias("features"), F.inline(F.array(*labels)))
+    # In a fixed order, sums of labels have the same last digits in every run.
+    long = long.repartitionById(len(metrics), "metric").sortWithinPartitions("metric", *order).select("metric", "label", "features")
+    schema = "metric int, start double, feature array<long>, bound array<double>, value array<double>, importance array<double>, rows long"
+    fitted = {}
+    for r in long.mapInArrow(fit, schema).collect():
+        feature, bound, value = (np.array(v).reshape(params["maxIter"], -1) for v in (r.feature, r.bound, r.value))
+        fitted[metrics[r.metric]] = Trees(r.start, feature, bound, value, np.array(r.importance), r.rows)
+    return {m: fitted[m] for m in metrics if m in fitted}
+
+
+def _fit_spread_out(frame: DataFrame, metrics, params: dict, rows: int) -> dict[str, Trees]:
+    parts = -(-rows // TASK_ROWS)
+    data = cut_lineage(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(frame).repartition(parts), "training-vectors")
+
+    def fit(metric: str) -> Trees:
         model = GBTRegressor(featuresCol="features", labelCol=metric, lossType="squared", **params).fit(data)
-        if path:
-            model.write().overwrite().save(path)
-            # Written last, so that a save that was stopped is never loaded.
-            spark.createDataFrame([(metric,)], "metric string").write.mode("overwrite").parquet(f"{path}-saved")
-        return model
+        return from_mllib(model, params["maxDepth"], rows)
 
     with ThreadPoolExecutor(max_workers=len(metrics)) as pool:
-        models = list(pool.map(fit, metrics))
-    return dict(zip(metrics, models))
+        return dict(zip(metrics, pool.map(fit, metrics), strict=True))
 
 
-def model_summary(models: dict, frame: DataFrame) -> DataFrame:
+def model_summary(models: dict[str, Trees], spark: SparkSession) -> DataFrame:
     """One row per fitted model: trees, nodes, features and training rows."""
-    rows = frame.count()
-    data = [(m, mdl.getNumTrees, int(mdl.totalNumNodes), mdl.numFeatures, rows) for m, mdl in models.items()]
-    return frame.sparkSession.createDataFrame(
-        data, "metric string, trees int, nodes int, features int, training_rows bigint"
-    )
+    data = [(m, len(t.feature), int(len(t.feature) + 2 * (t.feature >= 0).sum()), len(t.importance), t.rows) for m, t in models.items()]
+    return spark.createDataFrame(data, "metric string, trees int, nodes int, features int, training_rows bigint")
 
 
-def feature_importances(models: dict, spark: SparkSession) -> DataFrame:
+def feature_importances(models: dict[str, Trees], spark: SparkSession) -> DataFrame:
     """Each feature's share of what the splits of a model's trees gain."""
     rows = []
     for metric, model in models.items():
-        shares = dict(zip(FEATURES, model.featureImportances.toArray().tolist()))
+        shares = dict(zip(FEATURES, model.importance.tolist(), strict=True))
         ranked = sorted(FEATURES, key=lambda f: (-shares[f], f))
         rows += [(metric, f, shares[f], rank) for rank, f in enumerate(ranked, 1)]
     return spark.createDataFrame(rows, "series string, feature string, importance double, rank int")
@@ -147,58 +157,51 @@ def _initial_state(series: DataFrame, keys) -> DataFrame:
     )
 
 
-def _state_features(state: DataFrame) -> DataFrame:
-    """The feature row of the next date, built from the 28-value history
-    with the training frame's definitions."""
-    d = F.date_add("last_date", 1)
-    cols: dict[str, Column] = {k: v for k, v in ts.calendar_columns(d).items()}
-    for s in ts.SERIES:
-        h = F.col(f"h_{s}")
-        for n in ts.LAGS:
-            cols[lag_name(s, n)] = F.element_at(h, -n)
-    for s in ts.SERIES:
-        h = F.col(f"h_{s}")
-        for n in ts.ROLLING_WINDOWS:
-            tail = F.slice(h, HISTORY - n + 1, n)
-            cols[rolling_name(s, n)] = F.aggregate(tail, F.lit(0.0), lambda acc, x: acc + x) / n
-    return state.withColumns(cols)
+def forecast_steps(history: np.ndarray, calendar: np.ndarray, models: dict[str, Trees]) -> np.ndarray:
+    """Predictions of the metrics: (key, step, metric).
+
+    history: (key, series, last 28 values); calendar: (key, step, calendar feature).
+    Each step's features stand in the order of FEATURES.
+    """
+    out = np.empty((*calendar.shape[:2], len(ts.METRICS)))
+    revenue, orders = ts.METRICS.index("daily_revenue"), ts.METRICS.index("daily_order_volume")
+    for step in range(calendar.shape[1]):
+        lags = history[:, :, [-n for n in ts.LAGS]]
+        means = np.stack([history[:, :, -w:].mean(axis=2) for w in ts.ROLLING_WINDOWS], axis=2)
+        x = np.concatenate([calendar[:, step], lags.reshape(len(history), -1), means.reshape(len(history), -1)], axis=1)
+        found = np.stack([np.maximum(models[m].predict(x), 0.0) for m in ts.METRICS], axis=1)
+        out[:, step] = found
+        average = np.divide(found[:, revenue], found[:, orders], out=np.zeros(len(found)), where=found[:, orders] != 0)
+        history = np.concatenate([history[:, :, 1:], np.column_stack([found, average])[:, :, None]], axis=2)
+    return out
 
 
-def recursive_forecast(series: DataFrame, models: dict, keys=(), horizon: int = ts.HORIZON) -> DataFrame:
+def forecast_state(series: DataFrame, keys=(), horizon: int = ts.HORIZON) -> DataFrame:
+    """Per key: the last date, the last values of all series, and the calendar features of the next ``horizon`` dates."""
+    dates = F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon))
+    calendar = F.flatten(F.transform(dates, lambda d: F.array(*ts.calendar_columns(d).values())))
+    history = F.concat(*[F.col(f"h_{s}").cast("array<double>") for s in ts.SERIES])
+    return _initial_state(series, keys).select(*keys, "last_date", calendar.alias("calendar"), history.alias("history"))
+
+
+def recursive_forecast(series: DataFrame, models: dict[str, Trees], keys=(), horizon: int = ts.HORIZON) -> DataFrame:
     """(keys, date, series, forecast) for the ``horizon`` dates after each
     key's last date; predictions are clipped at 0 and fed back unrounded."""
     keys = list(keys)
-    state = cut_lineage(_initial_state(series, keys))
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    outputs = []
-    for _ in range(horizon):
-        scored = assembler.transform(_state_features(state))
-        for metric, model in models.items():
-            scored = model.copy().setPredictionCol(f"p_{metric}").transform(scored)
-        preds = {m: F.greatest(F.col(f"p_{m}"), F.lit(0.0)) for m in ts.METRICS}
-        step = scored.select(
-            *keys,
-            F.date_add("last_date", 1).alias("last_date"),
-            *[preds[m].alias(f"p_{m}") for m in ts.METRICS],
-            *[f"h_{s}" for s in ts.SERIES],
-        ).withColumn(
-            f"p_{ts.DERIVED}",
-            F.coalesce(F.try_divide(F.col("p_daily_revenue"), F.col("p_daily_order_volume")), F.lit(0.0)),
-        )
-        step = cut_lineage(step)
-        outputs.append(
-            step.select(
-                *keys,
-                F.col("last_date").alias("date"),
-                F.inline(F.array(*[F.struct(F.lit(m).alias("series"), F.col(f"p_{m}").alias("forecast")) for m in ts.METRICS])),
-            )
-        )
-        state = step.select(
-            *keys,
-            "last_date",
-            *[F.slice(F.concat(F.col(f"h_{s}"), F.array(F.col(f"p_{s}"))), 2, HISTORY).alias(f"h_{s}") for s in ts.SERIES],
-        )
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    return out
+    state = forecast_state(series, keys, horizon)
+    shared = series.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(at, 256) for at in range(0, len(batch), 256)):
+                n = len(part)
+                known, future = (part.column(k).flatten().to_numpy() for k in ("history", "calendar"))
+                found = forecast_steps(known.reshape(n, len(ts.SERIES), HISTORY), future.reshape(n, horizon, -1), shared.value)
+                forecasts = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), horizon * len(ts.METRICS)).cast(pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([*(part.column(k) for k in [*keys, "last_date"]), forecasts], names=[*keys, "last_date", "forecasts"])
+
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in state.select(*keys, "last_date").schema), "forecasts array<double>"])
+    steps = state.mapInArrow(run, schema).select(*keys, "last_date", F.posexplode("forecasts").alias("place", "forecast"))
+    names = F.array(*map(F.lit, ts.METRICS))
+    step = F.floor(F.col("place") / len(ts.METRICS)).cast("int")
+    return steps.select(*keys, F.date_add("last_date", step + 1).alias("date"), names[F.col("place") % len(ts.METRICS)].alias("series"), "forecast")

@@ -15,7 +15,7 @@ from tillroll.operators import forecasting as gb
 from tillroll.operators import timeseries as ts
 from tillroll.plans.daily import daily_series
 from tillroll.plans.inputs import clean_lines
-from tillroll.session import cut_lineage
+from tillroll.session import cut_lineage, write_tables
 
 
 @dataclass
@@ -156,12 +156,21 @@ def forecast_highlights(preview: DataFrame, keys=()) -> DataFrame:
     )
 
 
+def write_side_tables(run: ForecastRun) -> dict[str, DataFrame]:
+    """Writes what a forecast is judged by: errors, chosen models, actuals beside forecasts, summary, preview and skipped keys."""
+    names = ("metrics", "selection", "comparison", "summary", "preview", "skipped")
+    return write_tables({name: getattr(run, name) for name in names}, "forecast")
+
+
 def _run(spark: SparkSession, root: str) -> ForecastRun:
     return demand_forecast(clean_lines(spark, root), both=False)
 
 
 def demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).forecast
+    """The chosen forecasts; errors, holdout comparison, summary and preview are written beside them."""
+    run = _run(spark, root)
+    write_side_tables(run)
+    return run.forecast
 
 
 def forecast_metrics_job(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +198,9 @@ def forecast_highlights_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """The chosen forecasts of every country; errors and skipped countries are written beside them."""
     run = demand_forecast(clean_lines(spark, root), keys=["country"], both=False)
+    write_side_tables(run)
     return run.forecast.select("country", "target", "date", "selected_model", "forecast")
 
 
@@ -201,8 +212,7 @@ def _train_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gbt_fit_job(spark: SparkSession, root: str) -> DataFrame:
-    frame = gb.training_frame(_train_series(spark, root))
-    return gb.model_summary(gb.gbt_fit(frame), frame)
+    return gb.model_summary(gb.gbt_fit(gb.training_frame(_train_series(spark, root))), spark)
 
 
 def gbt_recursive_forecast_job(spark: SparkSession, root: str) -> DataFrame:

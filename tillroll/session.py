@@ -49,6 +49,15 @@ def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame], name: str) -> dict[str, DataFrame]:
+    """Writes the tables of one run side by side in a new folder under the shared checkpoint folder, and reads them back."""
+    spark = next(iter(tables.values())).sparkSession
+    folder = scratch_path(spark, name)
+    for table, df in tables.items():
+        df.write.parquet(f"{folder}/{table}")
+    return {table: spark.read.schema(df.schema).parquet(f"{folder}/{table}") for table, df in tables.items()}
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The table at ``path``, or an empty one if the path does not exist. Any other error fails the job."""
     try:
