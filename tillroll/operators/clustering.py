@@ -5,15 +5,17 @@ Ward agglomeration, PCA and cluster descriptions.
 Points are DataFrames with an id column and one double column per feature.
 Nothing here holds all points in one task or on the driver: k-means and PCA
 are MLlib jobs (only centres and loadings reach the driver), and the
-quadratic steps (silhouette, Ward nearest neighbours) run blockwise: points
-are hashed into blocks, every pair of blocks meets in one cogrouped task,
-and each task reduces its block pair with NumPy to per-point aggregates.
+steps that compare points (silhouette, Ward nearest neighbours) run
+blockwise: pairs of blocks meet in one task, which reduces them with NumPy
+to per-point figures.  Ward's search skips blocks that lie too far away.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -39,23 +41,33 @@ STOP_WORDS = ["OF", "THE", "AND", "WITH", "A", "IN", "TO", "FOR", "&", "-", "SET
 # -- scaling and outliers -------------------------------------------------------
 
 
-def _moments(df: DataFrame, cols) -> DataFrame:
-    aggs = []
-    for c in cols:
-        aggs += [F.avg(c).alias(f"_m_{c}"), F.stddev_pop(c).alias(f"_s_{c}")]
-    return df.agg(*aggs)
-
+def moments(df: DataFrame, cols) -> dict[str, tuple[float, float]]:
+    """Mean and population sd of each column; nulls don't count.
 
-def _z(c: str):
-    sd = F.col(f"_s_{c}")
-    return F.when(sd > 0, (F.col(c) - F.col(f"_m_{c}")) / sd).otherwise(F.lit(0.0))
+    Values are rounded to 13 digits of the largest one and summed as whole
+    numbers, so that neither order nor partitioning changes a digit.
+    """
+    tops = df.agg(*[F.max(F.abs(F.col(c))) for c in cols]).first()
+    scales = [10.0 ** (13 - math.ceil(math.log10(top))) if top else 1.0 for top in tops]
+    sums = []
+    for c, scale in zip(cols, scales, strict=True):
+        whole = F.round(F.col(c).cast("double") * scale).cast("decimal(14,0)")
+        sums += [F.count(c), F.sum(whole), F.sum((whole * whole).cast("decimal(28,0)"))]
+    row, out = df.agg(*sums).first(), {}
+    for k, (c, scale) in enumerate(zip(cols, scales, strict=True)):
+        n, total, squares = (int(v or 0) for v in row[3 * k : 3 * k + 3])
+        variance = Fraction(n * squares - total * total, n * n) if n else Fraction(0)
+        out[c] = float(Fraction(total, n or 1)) / scale, math.sqrt(variance) / scale
+    return out
 
 
 def standardize(df: DataFrame, cols, prefix: str = "s_") -> DataFrame:
-    """(x - mean) / population sd per column; a constant column becomes 0."""
-    m = F.broadcast(_moments(df, cols))
-    out = df.crossJoin(m).withColumns({f"{prefix}{c}": _z(c) for c in cols})
-    return out.drop(*[f"_{k}_{c}" for c in cols for k in ("m", "s")])
+    """(x - mean) / population sd per column; a constant column becomes 0.
+
+    ``df`` is read three times, so it should be a written table.
+    """
+    found = moments(df, cols)
+    return df.withColumns({f"{prefix}{c}": (F.col(c) - mean) / sd if sd > 0 else F.lit(0.0) for c, (mean, sd) in found.items()})
 
 
 def zscore_filter(df: DataFrame, cols, threshold: float = 3.0) -> DataFrame:
@@ -238,12 +250,74 @@ def _numbered(labelled: DataFrame, feats, id_col: str) -> DataFrame:
 
 def silhouette(labelled: DataFrame, feats, id_col: str) -> DataFrame:
     """Exact mean silhouette with plain Euclidean distance."""
-    pts = _numbered(labelled, feats, id_col)
-    n = pts.count()
-    per_point = _silhouette_from_sums(pts, silhouette_sums(pts, pts, feats, n, n))
-    return per_point.agg(F.avg("s").alias("score")).crossJoin(
-        pts.agg(F.count_distinct("label").cast("int").alias("clusters"))
-    )
+    clusters = labelled.agg(F.count_distinct("label").cast("int").alias("clusters"))
+    score = silhouettes(labelled, feats, id_col, ["label"])["label"]
+    return clusters.select(F.lit(score).cast("double").alias("score"), "clusters")
+
+
+def silhouettes(points: DataFrame, feats, id_col: str, labels: list[str], block_rows: int = BLOCK_ROWS) -> dict[str, float]:
+    """Mean silhouette of several labellings of the same points, from one pass over all pairs.
+
+    Points are dealt to blocks, and each pair of blocks meets once, in one
+    task: its distances serve the points of both blocks and all labellings.
+    labels: columns with whole numbers from 0.  Without points there are no scores.
+    """
+    cols, spark = list(feats), points.sparkSession
+    points = cut_lineage(points.select(F.col(id_col).alias("id"), *[F.col(c).cast("double") for c in cols], *labels), "labelled")
+    n, *tops = points.agg(F.count(F.lit(1)), *[F.max(c) for c in labels]).first()
+    if n == 0:
+        return {}
+    blocks, starts = _blocks(n, block_rows), np.cumsum([0, *(t + 1 for t in tops)])
+    sizes = np.zeros(starts[-1])
+    for start, c in zip(starts, labels, strict=False):
+        for r in points.groupBy(c).count().collect():
+            sizes[start + r[c]] = r["count"]
+    shared = spark.sparkContext.broadcast((starts, sizes))
+
+    def places(part: pd.DataFrame) -> np.ndarray:
+        return part[labels].to_numpy(np.int64) + shared.value[0][:-1]
+
+    def add_distances(key: tuple, pair: pd.DataFrame) -> pd.DataFrame:
+        sides = [pair[pair["_block"] == b] for b in sorted({key[0], key[1]})]
+        first, second = sides[0], sides[-1]
+        a, b = first[cols].to_numpy(), second[cols].to_numpy()
+        distance = np.sqrt(sum((a[:, [j]] - b[:, j]) ** 2 for j in range(len(cols))))
+
+        def member(part: pd.DataFrame) -> np.ndarray:
+            out = np.zeros((len(part), len(shared.value[1])))
+            np.put_along_axis(out, places(part), 1.0, axis=1)
+            return out
+
+        found = [(first, distance @ member(second))]
+        if key[0] != key[1]:
+            found.append((second, distance.T @ member(first)))
+        return pd.concat([pd.DataFrame({"id": part["id"], "sums": list(sums)}) for part, sums in found])
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        starts, sizes = shared.value
+        for batch in batches:
+            sums, own = np.stack(batch["sums"].to_numpy()).reshape(len(batch), -1), places(batch)
+            rows = np.arange(len(batch))
+            for k, name in enumerate(labels):
+                mine, span = own[:, k], slice(starts[k], starts[k + 1])
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    means = np.where(sizes[span] > 0, sums[:, span] / sizes[span], np.inf)
+                    means[rows, mine - starts[k]] = np.inf
+                    near, a = means.min(axis=1), sums[rows, mine] / (sizes[mine] - 1)
+                    s = (near - a) / np.maximum(a, near)
+                s[(sizes[mine] <= 1) | ~np.isfinite(near) | ~np.isfinite(s)] = 0.0
+                yield pd.DataFrame({"name": [name], "total": [s.sum()]})
+
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    dealt = points.withColumn("_block", block).withColumn("_other", every)
+    dealt = dealt.withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
+    kind = points.schema["id"].dataType.simpleString()
+    sums = dealt.groupBy("_low", "_high").applyInPandas(add_distances, f"id {kind}, sums array<double>")
+    added = sums.groupBy("id").agg(*[F.sum(F.col("sums")[k]).alias(f"_{k}") for k in range(len(sizes))])
+    added = added.select("id", F.array(*[f"_{k}" for k in range(len(sizes))]).alias("sums"))
+    totals = added.join(points.select("id", *labels), "id").mapInPandas(score, "name string, total double")
+    return {r.name: r.total / n for r in totals.groupBy("name").agg(F.sum("total").alias("total")).collect()}
 
 
 def sampled_silhouette(labelled: DataFrame, feats, id_col: str, sample: int = 5000, seed: int = SEED) -> DataFrame:
@@ -261,57 +335,101 @@ def sampled_silhouette(labelled: DataFrame, feats, id_col: str, sample: int = 50
 def select_k(points: DataFrame, feats, id_col: str, ks, models=None) -> DataFrame:
     """Silhouette per k of the best k-means; the first best k is marked."""
     models = models if models is not None else kmeans_sweep(points, feats, ks)
-    spark = points.sparkSession
-    rows = []
+    labelled = points.select(id_col, *feats)
     for k in ks:
-        labelled = assign_with_model(points, feats, models[k])
-        rows.append((k, silhouette(labelled, feats, id_col).collect()[0]["score"]))
-    best = max(range(len(rows)), key=lambda i: (rows[i][1], -i)) if rows else None
-    return spark.createDataFrame(
-        [(k, s, i == best) for i, (k, s) in enumerate(rows)], "k int, score double, is_best boolean"
-    )
+        labelled = assign_with_model(labelled, feats, models[k]).withColumnRenamed("label", f"label_{k}").drop("distance")
+    scores = silhouettes(labelled, feats, id_col, [f"label_{k}" for k in ks])
+    best = max(ks, key=lambda k: (scores[f"label_{k}"], -k), default=None) if scores else None
+    rows = [(k, scores.get(f"label_{k}"), k == best) for k in ks]
+    return points.sparkSession.createDataFrame(rows, "k int, score double, is_best boolean")
 
 
 # -- Ward agglomeration -----------------------------------------------------------
 
 
-def _nearest_neighbours(clusters: DataFrame, feats, n: int) -> DataFrame:
+def _closest(left: pd.DataFrame, right: pd.DataFrame, cols: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The right cluster at the smallest Ward distance of each left one (ties to the smaller id), and that distance."""
+    right = right.sort_values("cid")
+    a, b = left[cols].to_numpy(float), right[cols].to_numpy(float)
+    na, nb = left["size"].to_numpy(float)[:, None], right["size"].to_numpy(float)
+    ward = np.sqrt(2.0 * na * nb / (na + nb) * sum((a[:, [j]] - b[:, j]) ** 2 for j in range(len(cols))))
+    ids = right["cid"].to_numpy()
+    ward[left["cid"].to_numpy()[:, None] == ids] = np.inf
+    best = ward.argmin(axis=1)
+    return ids[best], ward[np.arange(len(left)), best]
+
+
+def _in_space_order(clusters: DataFrame, cols: list[str], parts: int) -> DataFrame:
+    """Deals clusters to blocks of neighbours, along a curve that fills the space (Z-order)."""
+    low, high = (clusters.agg(*[f(c) for c in cols]).first() for f in (F.min, F.max))
+    bits = 62 // len(cols)
+    key = F.lit(0).cast("long")
+    for j, (c, a, b) in enumerate(zip(cols, low, high, strict=True)):
+        step = F.floor((F.col(c) - a) / ((b - a) or 1.0) * (2**bits - 1)).cast("long")
+        for bit in range(bits):
+            key = key.bitwiseOR(F.shiftleft(F.shiftright(step, bit).bitwiseAND(1), bit * len(cols) + j))
+    placed = clusters.withColumn("_key", key).repartitionByRange(parts, "_key", "cid").drop("_key")
+    return cut_lineage(placed.withColumn("block", F.spark_partition_id()), "blocks")
+
+
+def _nearest_neighbours(clusters: DataFrame, feats, n: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each cluster: the cluster at the smallest Ward distance (ties to
-    the smaller id)."""
-    cols = list(feats)
-    lf = clusters.select(F.col("cid").alias("lid"), F.col("size").alias("lsize"), *cols)
-    rf = clusters.select(F.col("cid").alias("rid"), F.col("size").alias("rsize"), *[F.col(c).alias(f"r_{c}") for c in cols])
-    rcols = [f"r_{c}" for c in cols]
-    lb, rb = _pair_blocks(lf, rf, "lid", "rid", n, n)
-
-    def reduce_block(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
-        def sq_dist(a, b):
-            d2 = np.zeros((a.shape[0], b.shape[0]))
-            for j in range(a.shape[1]):
-                diff = a[:, j][:, None] - b[:, j][None, :]
-                d2 += diff * diff
-            return d2
+    the smaller id).
 
-        if lp.empty or rp.empty:
-            return pd.DataFrame({"lid": [], "nn": [], "dist": []})
-        d2 = sq_dist(lp[cols].to_numpy(float), rp[rcols].to_numpy(float))
-        na = lp["lsize"].to_numpy(float)[:, None]
-        nb = rp["rsize"].to_numpy(float)[None, :]
-        ward = np.sqrt(2.0 * na * nb / (na + nb) * d2)
-        lids = lp["lid"].to_numpy()
-        rids = rp["rid"].to_numpy()
-        ward[lids[:, None] == rids[None, :]] = np.inf
-        # Smallest distance, ties to the smallest id.
-        order = np.lexsort((np.broadcast_to(rids, ward.shape), ward), axis=1)
-        best = order[:, 0]
-        dist = ward[np.arange(len(lids)), best]
-        keep = np.isfinite(dist)
-        return pd.DataFrame({"lid": lids[keep], "nn": rids[best][keep], "dist": dist[keep]})
-
-    schema = "lid bigint, nn bigint, dist double"
-    cand = lb.groupBy("_bl", "_br").cogroup(rb.groupBy("_bl", "_br")).applyInPandas(reduce_block, schema)
-    best = cand.groupBy("lid").agg(F.min(F.struct("dist", "nn")).alias("b"))
-    return best.select(F.col("lid").alias("cid"), F.col("b.nn").alias("nn"), F.col("b.dist").alias("dist"))
+    The nearest one in a cluster's own block bounds the distance; only
+    blocks whose bounding box comes as near are searched too.
+    """
+    cols = list(feats)
+    placed = _in_space_order(clusters, cols, _blocks(n, block_rows))
+    fields = ", ".join(["cid bigint", "size bigint", *[f"{c} double" for c in cols], "block int, nn bigint, dist double"])
+
+    def inside(part: pd.DataFrame) -> pd.DataFrame:
+        near, dist = _closest(part, part, cols)
+        return part.assign(nn=near, dist=dist)
+
+    own = cut_lineage(placed.groupBy("block").applyInPandas(inside, fields), "neighbours")
+    boxes = placed.groupBy("block").agg(F.min("size"), *[f(c) for c in cols for f in (F.min, F.max)]).collect()
+    shared = clusters.sparkSession.sparkContext.broadcast(np.array([list(r) for r in boxes], float))
+
+    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        box = shared.value
+        for batch in batches:
+            for at in range(0, len(batch), 1024):
+                part = batch.iloc[at : at + 1024]
+                gap = np.zeros((len(part), len(box)))
+                for j, c in enumerate(cols):
+                    x = part[c].to_numpy(float)[:, None]
+                    gap += np.maximum(0, np.maximum(box[:, 2 + 2 * j] - x, x - box[:, 3 + 2 * j])) ** 2
+                size = part["size"].to_numpy(float)[:, None]
+                least = np.sqrt(2.0 * size * box[:, 1] / (size + box[:, 1]) * gap) * (1 - 1e-9)
+                row, target = np.nonzero((least <= part["dist"].to_numpy()[:, None]) & (box[:, 0] != part["block"].to_numpy()[:, None]))
+                yield part.iloc[row].assign(block=box[target, 0].astype(np.int32))
+
+    def outside(visitors: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        if visitors.empty or block.empty:
+            return pd.DataFrame({"cid": [], "nn": [], "dist": []})
+        near, dist = _closest(visitors, block, cols)
+        return pd.DataFrame({"cid": visitors["cid"], "nn": near, "dist": dist})
+
+    visits = own.mapInPandas(visit, fields).groupBy("block")
+    more = visits.cogroup(placed.groupBy("block")).applyInPandas(outside, "cid bigint, nn bigint, dist double")
+    found = own.select("cid", "nn", "dist").unionByName(more).where(F.col("dist") < float("inf"))
+    best = found.groupBy("cid").agg(F.min(F.struct("dist", "nn")).alias("b"))
+    return best.select("cid", "b.nn", "b.dist")
+
+
+_MERGES = "round int, a bigint, b bigint, height double, size bigint"
+_EQUAL_ROUNDS = 1 << 30
+
+
+def _merge_equal_points(leaves: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Clusters of equal points, and the merges at height 0 that make them, one after another in the order of ids."""
+    same = Window.partitionBy(*cols).orderBy("leaf")
+    place, first = F.row_number().over(same), F.first("leaf").over(same)
+    ranked = leaves.select(first.alias("a"), F.col("leaf").alias("b"), place.alias("place"))
+    merges = ranked.where("place > 1").select((F.col("place") - _EQUAL_ROUNDS).alias("round"), "a", "b", F.lit(0.0).alias("height"), F.col("place").cast("bigint").alias("size"))
+    clusters = leaves.groupBy(*cols).agg(F.min("leaf").alias("cid"), F.count(F.lit(1)).alias("size"))
+    return clusters.select("cid", "size", *cols), merges
 
 
 FINISH_CLUSTERS = 2_000
@@ -361,12 +479,12 @@ def ward_merges(points: DataFrame, feats, id_col: str, finish: int = FINISH_CLUS
     )
     n = leaves.count()
     spark = points.sparkSession
-    empty = spark.createDataFrame([], "round int, a bigint, b bigint, height double, size bigint")
+    empty = spark.createDataFrame([], _MERGES)
     if n <= 1:
         return _number_merges(empty, n)
-    clusters = cut_lineage(leaves.select(F.col("leaf").alias("cid"), F.lit(1).cast("bigint").alias("size"), *cols))
-    merges = []
-    active = n
+    clusters, equal = _merge_equal_points(leaves.select("leaf", *[(F.col(c) + 0.0).alias(c) for c in cols]), cols)
+    clusters, merges = cut_lineage(clusters), [cut_lineage(equal)]
+    active = clusters.count()
     rnd = 0
     while active > max(finish, 1):
         nn = _nearest_neighbours(clusters, cols, active)
@@ -401,7 +519,7 @@ def ward_merges(points: DataFrame, feats, id_col: str, finish: int = FINISH_CLUS
         def rest(group: pd.DataFrame) -> pd.DataFrame:
             return _finish_ward(group, cols, last)
 
-        merges.append(clusters.groupBy().applyInPandas(rest, "round int, a bigint, b bigint, height double, size bigint"))
+        merges.append(clusters.groupBy().applyInPandas(rest, _MERGES))
     all_merges = merges[0]
     for m in merges[1:]:
         all_merges = all_merges.unionByName(m)

@@ -39,14 +39,14 @@ SILHOUETTE_KS = list(range(2, 10))
 
 def customer_zscores(clean: DataFrame) -> DataFrame:
     """Customer RFM anchored at the latest sale, with z scores and the kept flag."""
-    rfm = sales.rfm(clean.where(F.col("quantity") > 0), "customer_id", 0)
+    rfm = cut_lineage(sales.rfm(clean.where(F.col("quantity") > 0), "customer_id", 0), "customers")
     return K.zscore_filter(rfm, RFM)
 
 
 def customer_points(clean: DataFrame) -> DataFrame:
     """Kept customers with unscaled and standardized RFM, materialized once."""
     kept = customer_zscores(clean).where("kept").select("customer_id", *RFM)
-    return cut_lineage(K.standardize(kept, RFM))
+    return cut_lineage(K.standardize(cut_lineage(kept, "customers"), RFM))
 
 
 @dataclass
@@ -163,7 +163,7 @@ def segment_labels_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_points(clean: DataFrame) -> DataFrame:
-    return cut_lineage(K.standardize(sales.product_rfm(clean), RFM))
+    return cut_lineage(K.standardize(cut_lineage(sales.product_rfm(clean), "products"), RFM))
 
 
 def product_demand_tiers(clean: DataFrame, k: int = PRODUCT_K, side_tables: bool = True) -> SegmentationRun:
@@ -199,7 +199,7 @@ def cluster_keywords_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_points(clean: DataFrame) -> DataFrame:
-    feats = sales.country_service_features(clean)
+    feats = cut_lineage(sales.country_service_features(clean), "countries")
     return cut_lineage(K.standardize(feats, COUNTRY_FEATURES))
 
 
