@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import clustering as K
 from tillroll.operators import sales
 from tillroll.plans.inputs import clean_lines
-from tillroll.session import cut_lineage
+from tillroll.session import cut_lineage, write_tables
 from tillroll.sources.raw import read_segment_names
 
 RFM = ["recency", "frequency", "monetary"]
@@ -77,6 +77,7 @@ def customer_segments(clean: DataFrame, k: int = CUSTOMER_K, side_tables: bool =
         .join(ward.withColumnRenamed("label", "ward_label"), "customer_id")
         .join(pcs.select("customer_id", "pc1", "pc2"), "customer_id")
     )
+    table = cut_lineage(table, "segments")
     run = SegmentationRun(table=table, ward=merges)
     if side_tables:
         run.elbow = K.kmeans_elbow(points, SCALED_RFM, ELBOW_KS, models)
@@ -87,8 +88,18 @@ def customer_segments(clean: DataFrame, k: int = CUSTOMER_K, side_tables: bool =
     return run
 
 
+def write_side_tables(run: SegmentationRun, name: str) -> dict[str, DataFrame]:
+    """Writes what a segmentation is judged by: elbow, silhouette, profile, and what else the run has."""
+    names = ("elbow", "silhouette", "profile", "ward", "dendrogram", "ari")
+    tables = {n: getattr(run, n) for n in names if getattr(run, n) is not None}
+    return write_tables(tables | run.extra, name)
+
+
 def customer_segments_job(spark: SparkSession, root: str) -> DataFrame:
-    return customer_segments(clean_lines(spark, root), side_tables=False).table
+    """Segmented customers; the tables that explain the segments are written beside them."""
+    run = customer_segments(clean_lines(spark, root))
+    write_side_tables(run, "customer-segments")
+    return run.table
 
 
 def zscore_filter_job(spark: SparkSession, root: str) -> DataFrame:
@@ -173,6 +184,7 @@ def product_demand_tiers(clean: DataFrame, k: int = PRODUCT_K, side_tables: bool
     km = cut_lineage(km)
     pcs = K.pca_projection(points, SCALED_RFM, "description")
     table = km.select("description", *RFM, "label").join(pcs.select("description", "pc1", "pc2"), "description")
+    table = cut_lineage(table, "tiers")
     run = SegmentationRun(table=table)
     if side_tables:
         run.elbow = K.kmeans_elbow(points, SCALED_RFM, ELBOW_KS, models)
@@ -183,7 +195,10 @@ def product_demand_tiers(clean: DataFrame, k: int = PRODUCT_K, side_tables: bool
 
 
 def product_demand_tiers_job(spark: SparkSession, root: str) -> DataFrame:
-    return product_demand_tiers(clean_lines(spark, root), side_tables=False).table
+    """Products with their tier; the tables that explain the tiers are written beside them."""
+    run = product_demand_tiers(clean_lines(spark, root))
+    write_side_tables(run, "product-tiers")
+    return run.table
 
 
 def standardize_job(spark: SparkSession, root: str) -> DataFrame:
@@ -226,6 +241,7 @@ def country_service_tiers(clean: DataFrame, k: int = COUNTRY_K, side_tables: boo
         .join(ward.withColumnRenamed("label", "ward_label"), "country")
         .join(pcs.select("country", "pc1", "pc2"), "country")
     )
+    table = cut_lineage(table, "segments")
     run = SegmentationRun(table=table, ward=merges)
     if side_tables:
         run.elbow = K.kmeans_elbow(points, SCALED_COUNTRY, ks, models)
@@ -237,7 +253,10 @@ def country_service_tiers(clean: DataFrame, k: int = COUNTRY_K, side_tables: boo
 
 
 def country_service_tiers_job(spark: SparkSession, root: str) -> DataFrame:
-    return country_service_tiers(clean_lines(spark, root), side_tables=False).table
+    """Countries with their tier; the tables that explain the tiers are written beside them."""
+    run = country_service_tiers(clean_lines(spark, root))
+    write_side_tables(run, "country-tiers")
+    return run.table
 
 
 def cluster_members_job(spark: SparkSession, root: str) -> DataFrame:
