@@ -155,3 +155,17 @@ def test_fixed_sample_exact_and_repeatable(spark):
     b = sorted(r.id for r in stats.fixed_sample(df.repartition(7), 100, 42).collect())
     c = sorted(r.id for r in stats.fixed_sample(df, 100, 43).collect())
     assert len(a) == 100 and a == b and a != c
+
+
+def test_fences_of_repeated_values_count_each_line(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(8)
+    q, p = rng.integers(1, 12, 400), np.round(rng.lognormal(1, 1, 400), 1)
+    q[:3] = 500
+    rows = spark.createDataFrame([(int(a), float(b)) for a, b in zip(q, p)], "quantity long, price double").repartition(5)
+    found = {r.column: r for r in cleaning.iqr_bounds(rows).collect()}
+    for column, x in (("quantity", q), ("price", p[(q >= found["quantity"].lo) & (q <= found["quantity"].hi)])):
+        q1, q3 = np.quantile(x, [0.25, 0.75])
+        assert (found[column].q1, found[column].q3) == pytest.approx((q1, q3))
+        assert (found[column].lo, found[column].hi) == pytest.approx((q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillroll import schema as S
 from tillroll.functions.calendar import day_name, iso_week
 from tillroll.functions.text import is_cancellation, normalize_identifier
+from tillroll.session import cut_lineage
 
 STEP_CANCELLATIONS = "3.1 Remove Cancellation Invoices"
 STEP_DUPLICATES = "3.2 Remove Exact Duplicates"
@@ -95,16 +96,19 @@ def line_features(df: DataFrame, with_iso_week: bool = False) -> DataFrame:
     return df.withColumns(cols)
 
 
-def _quartile_pair(c: Column, approximate: bool) -> Column:
+def _quartile_pair(c: Column, approximate: bool, weight: Column) -> Column:
     probs = F.array(F.lit(0.25), F.lit(0.75))
     if approximate:
         return F.percentile_approx(c.cast("double"), probs, APPROX_ACCURACY)
-    return F.percentile(c, probs)
+    return F.percentile(c, probs, weight)
 
 
-def fence_row(df: DataFrame, column: str, k: float = TUKEY_K, approximate: bool = False) -> DataFrame:
-    """One row: column, q1, q3, iqr, lo, hi of ``column`` over ``df``."""
-    q = df.agg(_quartile_pair(F.col(column), approximate).alias("q"))
+def fence_row(df: DataFrame, column: str, k: float = TUKEY_K, approximate: bool = False, lines: str | None = None) -> DataFrame:
+    """One row: column, q1, q3, iqr, lo, hi of ``column`` over ``df``.
+
+    lines: a column that says how many lines a row stands for (one if not given); approximate quartiles ignore it.
+    """
+    q = df.agg(_quartile_pair(F.col(column), approximate, F.col(lines) if lines else F.lit(1)).alias("q"))
     q1 = F.col("q")[0].cast("double")
     q3 = F.col("q")[1].cast("double")
     return (
@@ -134,22 +138,28 @@ def fence_flags(
     k: float = TUKEY_K,
     approximate: bool = False,
     flag: str = "within_fences",
+    lines: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Flag the rows inside sequential Tukey fences, column after column.
 
     Returns (``df`` with a boolean ``flag`` column, bounds).  Each column's
     quartiles are taken on the rows still inside the previous columns'
-    fences, as the ETL does.
+    fences, as the ETL does.  Exact quartiles come from the number of lines
+    for each combination of values, a far smaller table than the lines.
+    lines: a column that says how many lines a row stands for (one if not given).
     """
-    rows = []
-    current = df.withColumn(flag, F.lit(True))
-    for i, column in enumerate(columns):
-        fence = fence_row(current.where(F.col(flag)), column, k, approximate)
-        rows.append(fence)
-        step_flag = f"_inside_{i}"
-        current = _with_bounds(current, fence, column, step_flag)
-        current = current.withColumn(flag, F.col(flag) & F.col(step_flag)).drop(step_flag)
-    return current, reduce(DataFrame.unionByName, rows)
+    table = df
+    if not approximate:
+        table, lines = df.groupBy(*columns).agg(F.sum(lines or F.lit(1)).alias("_lines")), "_lines"
+    fences = []
+    for column in columns:
+        fences.append(fence_row(table, column, k, approximate, lines))
+        table = _with_bounds(table, fences[-1], column, "_inside").where("_inside").drop("_inside")
+    flagged = df.withColumn(flag, F.lit(True))
+    for column, fence in zip(columns, fences, strict=True):
+        flagged = _with_bounds(flagged, fence, column, "_inside")
+        flagged = flagged.withColumn(flag, F.col(flag) & F.col("_inside")).drop("_inside")
+    return flagged, reduce(DataFrame.unionByName, fences)
 
 
 def sequential_fences(
@@ -219,20 +229,34 @@ def removed_lines(raw: DataFrame) -> DataFrame:
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
-    """Rows entering and leaving each cleaning step, with removal shares."""
-    raw_counts = raw.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(is_cancellation(F.col("invoice"))).alias("cancelled"),
+    """Rows entering and leaving each cleaning step, with removal shares.
+
+    Raw lines are shuffled once, to find the distinct ones.  All steps are
+    then counted in a small table of what decides them.
+    """
+    cancelled = is_cancellation(F.col("invoice"))
+    sale = ~cancelled & F.col("customer_id").isNotNull() & F.coalesce(valid_line(), F.lit(False))
+    small = line_copies(raw).groupBy(
+        cancelled.alias("cancelled"),
+        F.col("customer_id").isNull().alias("guest"),
+        sale.alias("sale"),
+        *[F.when(sale, F.col(c)).alias(c) for c in FENCE_COLUMNS],
     )
-    groups = line_copies(drop_cancellations(raw))
-    group_counts = groups.agg(
-        F.count(F.lit(1)).alias("after_dupes"),
-        F.count_if(F.col("customer_id").isNotNull()).alias("after_guests"),
-        F.count_if(F.col("customer_id").isNotNull() & valid_line()).alias("after_invalid"),
+    small = cut_lineage(small.agg(F.count(F.lit(1)).alias("lines"), F.sum("copies").alias("copies")), "funnel")
+
+    def total(column: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(column))), F.lit(0))
+
+    kept = ~F.col("cancelled")
+    step_counts = small.agg(
+        total("copies", F.lit(True)).alias("raw_rows"),
+        total("copies", F.col("cancelled")).alias("cancelled"),
+        total("lines", kept).alias("after_dupes"),
+        total("lines", kept & ~F.col("guest")).alias("after_guests"),
+        total("lines", F.col("sale")).alias("after_invalid"),
     )
-    valid = drop_invalid_lines(drop_null_customers(groups.drop("copies")))
-    clean_count = iqr_filter(valid).agg(F.count(F.lit(1)).alias("after_outliers"))
-    counts = raw_counts.crossJoin(group_counts).crossJoin(clean_count)
+    flagged, _ = fence_flags(small.where("sale"), flag="inside", lines="lines")
+    counts = step_counts.crossJoin(flagged.agg(total("lines", F.col("inside")).alias("after_outliers")))
     after_cancel = F.col("raw_rows") - F.col("cancelled")
     steps = F.array(
         *[

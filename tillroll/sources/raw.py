@@ -136,7 +136,7 @@ def csv_headers(drops: DataFrame) -> DataFrame:
     )
 
 
-def parse_csv_drops(drops: DataFrame) -> DataFrame:
+def parse_csv_drops(drops: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Typed invoice lines of the CSV export lines, keyed by file and line.
 
     Each data line is matched to its file's header (one small row per file;
@@ -144,11 +144,13 @@ def parse_csv_drops(drops: DataFrame) -> DataFrame:
     and its fields are picked by header position.  Missing-value tokens
     become null; an unparseable number or date fails the job, and so does a
     file without a header line.
+
+    headers: the table that holds the header lines, if ``drops`` is a part of it.
     """
     data = drops.where(F.col("line_no") > 1).select(
         "file_name", "line_no", split_fields(_decoded_line()).alias("fields")
     )
-    joined = data.join(csv_headers(drops).withColumn("has_header", F.lit(True)), "file_name", "left")
+    joined = data.join(csv_headers(headers or drops).withColumn("has_header", F.lit(True)), "file_name", "left")
     no_header = F.raise_error(F.concat(F.lit("no header line in "), F.col("file_name")))
 
     def field(name: str) -> Column:
@@ -158,9 +160,9 @@ def parse_csv_drops(drops: DataFrame) -> DataFrame:
     return joined.select("file_name", "line_no", *typed_fields(field))
 
 
-def csv_lines(drops: DataFrame) -> DataFrame:
+def csv_lines(drops: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """CSV export lines in the common raw-line layout; source is the file."""
-    parsed = parse_csv_drops(drops)
+    parsed = parse_csv_drops(drops, headers)
     return parsed.select(*S.LINE_COLUMNS, F.col("file_name").alias("source"))
 
 

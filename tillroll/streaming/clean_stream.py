@@ -1,14 +1,14 @@
 """Structured Streaming versions of the row-level cleaning and the daily
 metrics.
 
-Raw lines arrive as Parquet files in a landing folder (one file per
-export, in arrival order).  ``start_clean_stream`` applies steps 3.1, 3.3
+Each source table is read as a stream of its Parquet files, legacy extract
+first, late CSV exports last.  ``start_clean_stream`` applies steps 3.1, 3.3
 and 3.4 and the 3.6 columns to each micro-batch, then appends only lines
 not yet in the clean table: repeats are removed inside the batch and by an
 anti-join (null-safe on the eight line columns, pruned to the batch's
-dates) against the table.  No watermark drops late lines, and a batch that
-is re-run after a stop appends nothing twice.  The outlier fences need the
-whole table and are not applied.
+months) against the table, which is partitioned by month.  No watermark
+drops late lines, and a batch that is re-run after a stop appends nothing
+twice.  The outlier fences need the whole table and are not applied.
 
 ``start_daily_stream`` reads the clean table as a stream and, for each
 batch, recomputes the seven metrics of every date the batch touches from
@@ -18,13 +18,19 @@ updates its own date.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schema as S
 from tillroll.operators import cleaning
 from tillroll.operators import timeseries as ts
-from tillroll.session import read_or_empty
+from tillroll.session import cut_lineage, read_or_empty
+from tillroll.sources import raw
 
 
 def _clean_rows(batch: DataFrame) -> DataFrame:
@@ -32,33 +38,38 @@ def _clean_rows(batch: DataFrame) -> DataFrame:
     return cleaning.line_features(rows.select(*S.LINE_COLUMNS)).select(*S.CLEAN_COLUMNS)
 
 
-def _append_new_lines(table: str):
+def _append_new_lines(table: str, to_lines: Callable[[DataFrame], DataFrame]):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = _clean_rows(batch).dropDuplicates(S.LINE_COLUMNS).withColumn("_date", F.to_date("invoice_ts"))
-        fresh = fresh.persist()
-        dates = [r["_date"] for r in fresh.select("_date").distinct().collect()]
-        existing = read_or_empty(spark, table, S.CLEAN_SCHEMA)
-        if dates:
-            existing = existing.where(F.to_date("invoice_ts").isin(dates))
-        cond = None
-        for c in S.LINE_COLUMNS:
-            e = fresh[c].eqNullSafe(existing[c])
-            cond = e if cond is None else cond & e
-        new = fresh.join(existing, cond, "left_anti").drop("_date")
-        new.write.mode("append").parquet(table)
-        fresh.unpersist()
+        fresh = cut_lineage(_clean_rows(to_lines(batch)).dropDuplicates(S.LINE_COLUMNS), "batch")
+        months = fresh.select("year", "month").distinct().collect()
+        existing = _in_months(read_or_empty(spark, table, S.CLEAN_SCHEMA), months)
+        same = reduce(and_, [fresh[c].eqNullSafe(existing[c]) for c in S.LINE_COLUMNS])
+        fresh.join(existing, same, "left_anti").write.mode("append").partitionBy("year", "month").parquet(table)
 
     return write_batch
 
 
-def start_clean_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, available_now: bool = True):
-    stream = (
-        spark.readStream.schema(S.RAW_LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
-    )
-    writer = stream.writeStream.foreachBatch(_append_new_lines(table)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def _in_months(lines: DataFrame, months: Iterable[tuple[int, int]]) -> DataFrame:
+    """Reads just the partitions of these months."""
+    return lines.where(reduce(or_, [(F.col("year") == y) & (F.col("month") == m) for y, m in months], F.lit(False)))
+
+
+def start_clean_stream(spark: SparkSession, root: str, source: str, table: str, checkpoint: str, files: int = 8) -> StreamingQuery:
+    """Cleans what is new in one source table of ``root``, ``files`` files in each batch, and then stops.
+
+    Started again with the same checkpoint folder it goes on where it stopped.
+    """
+    schema, to_lines = {
+        S.LEGACY_TABLE: (S.LEGACY_EXTRACT_SCHEMA, raw.legacy_lines),
+        S.CURRENT_TABLE: (S.CURRENT_EXTRACT_SCHEMA, raw.current_lines),
+        S.CSV_DROPS_TABLE: (S.CSV_DROPS_SCHEMA, lambda lines: raw.csv_lines(lines, raw.read_csv_drops(spark, root))),
+    }[source]
+    # A stream takes a table that is one file only by a pattern.
+    path = raw.table_path(root, source)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(f"{path[:-1]}[{path[-1]}]")
+    writer = stream.writeStream.foreachBatch(_append_new_lines(table, to_lines))
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def _upsert_days(clean_table: str, daily_table: str):
@@ -67,7 +78,7 @@ def _upsert_days(clean_table: str, daily_table: str):
         dates = [r["d"] for r in batch.select(F.to_date("invoice_ts").alias("d")).distinct().collect()]
         if not dates:
             return
-        clean = spark.read.schema(S.CLEAN_SCHEMA).parquet(clean_table)
+        clean = _in_months(spark.read.schema(S.CLEAN_SCHEMA).parquet(clean_table), {(d.year, d.month) for d in dates})
         touched = ts.daily_metrics(clean.where(F.to_date("invoice_ts").isin(dates)))
         # Only the touched dates are replaced; a stopped batch replaces them again.
         writer = touched.write.partitionBy("date").option("partitionOverwriteMode", "dynamic")
@@ -86,25 +97,11 @@ def start_daily_stream(spark: SparkSession, clean_table: str, daily_table: str,
     )
 
 
-def land_raw_exports(spark: SparkSession, root: str, landing: str) -> None:
-    """Write each raw export as one landing file, in merge order (legacy,
-    current, then drop files by arrival), as an upstream would deliver them."""
-    from tillroll.sources import raw as R
-    from tillroll.streaming.merge import source_order
-
-    raw = R.read_raw_lines(spark, root)
-    sources = [r["source"] for r in raw.select("source", source_order().alias("o")).distinct().orderBy("o").collect()]
-    for i, src in enumerate(sources):
-        raw.where(F.col("source") == src).coalesce(1).write.mode("overwrite").parquet(f"{landing}/part-{i:05d}")
-
-
-def streaming_clean_lines(spark: SparkSession, root: str, work: str) -> DataFrame:
-    """Land the exports, run the cleaning stream to completion, return the table."""
-    landing, table = f"{work}/landing", f"{work}/clean"
-    land_raw_exports(spark, root, landing)
-    q = start_clean_stream(spark, f"{landing}/*", table, f"{work}/clean-checkpoint")
-    q.awaitTermination()
-    return spark.read.schema(S.CLEAN_SCHEMA).parquet(table)
+def streaming_clean_lines(spark: SparkSession, root: str, work: str, files: int = 8) -> DataFrame:
+    """Runs the cleaning streams of all sources until nothing is new, and returns the clean table."""
+    for source in (S.LEGACY_TABLE, S.CURRENT_TABLE, S.CSV_DROPS_TABLE):
+        start_clean_stream(spark, root, source, f"{work}/clean", f"{work}/checkpoint-{source}", files).awaitTermination()
+    return read_or_empty(spark, f"{work}/clean", S.CLEAN_SCHEMA).select(*S.CLEAN_COLUMNS)
 
 
 def streaming_daily_metrics(spark: SparkSession, root: str, work: str) -> DataFrame:
