@@ -169,3 +169,8 @@ def test_fences_of_repeated_values_count_each_line(spark):
         q1, q3 = np.quantile(x, [0.25, 0.75])
         assert (found[column].q1, found[column].q3) == pytest.approx((q1, q3))
         assert (found[column].lo, found[column].hi) == pytest.approx((q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)))
+
+
+def test_density_of_equal_prices_is_null(spark):
+    rows = spark.createDataFrame([(2.5,)] * 4, "price double")
+    assert {(r.x, r.density) for r in stats.kde_curve(rows, points=3).collect()} == {(2.5, None)}

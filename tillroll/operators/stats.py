@@ -182,7 +182,8 @@ def boxplot_stats(stages: dict[str, DataFrame], columns=("quantity", "price")) -
 def kde_curve(df: DataFrame, column: str = "price", points: int = 200) -> DataFrame:
     """Gaussian kernel density on an evenly spaced grid, Scott's bandwidth,
     over all rows.  Equal values are counted once with their weight, so
-    the work is (distinct values x grid points)."""
+    the work is (distinct values x grid points).  Without spread (all values
+    equal, or one value) the density is null."""
     x = F.col(column).cast("double")
     vals = df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("w"))
     stats = df.agg(
@@ -197,7 +198,7 @@ def kde_curve(df: DataFrame, column: str = "price", points: int = 200) -> DataFr
     ).withColumn("x", F.col("start") + F.col("point") * F.col("step"))
     # The grid has a fixed number of rows, so broadcasting it is bounded.
     pairs = vals.crossJoin(F.broadcast(grid.select("point", "x", "h")))
-    kernel = F.col("w") * F.exp(-0.5 * F.pow((F.col("x") - F.col("v")) / F.col("h"), 2))
+    kernel = F.col("w") * F.exp(-0.5 * F.pow(F.try_divide(F.col("x") - F.col("v"), F.col("h")), 2))
     sums = pairs.groupBy("point").agg(F.sum(kernel).alias("_s"))
     norm = F.col("n") * F.col("h") * math.sqrt(2 * math.pi)
     return (
@@ -205,7 +206,7 @@ def kde_curve(df: DataFrame, column: str = "price", points: int = 200) -> DataFr
         .select(
             F.col("point").cast("int").alias("point"),
             "x",
-            (F.coalesce(F.col("_s"), F.lit(0.0)) / norm).alias("density"),
+            F.try_divide(F.coalesce(F.col("_s"), F.lit(0.0)), norm).alias("density"),
         )
         .orderBy("point")
     )
