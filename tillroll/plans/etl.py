@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
-from tillroll.operators import cleaning, quality
+from tillroll.operators import cleaning, extracts, quality
 from tillroll.plans.inputs import clean_lines, lines_before_fences, raw_lines
-from tillroll.session import cut_lineage, scratch_path
+from tillroll.session import cut_lineage, scratch_path, write_tables
 from tillroll.sources import clean_store
 from tillroll.sources import raw as raw_sources
 from tillroll.sources.checks import require_schema
@@ -171,3 +171,9 @@ def clean_lines_job(spark: SparkSession, root: str) -> DataFrame:
     return clean_lines(spark, root)
 
 
+def compare_extracts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lines on which the two extracts disagree; both extracts' totals of each day are written beside them."""
+    legacy, current = raw_sources.read_legacy(spark, root), raw_sources.read_current(spark, root)
+    lines = extracts.shared_days(raw_sources.legacy_lines(legacy), raw_sources.current_lines(current))
+    write_tables({"days": extracts.daily_totals(lines)}, "extracts")
+    return extracts.compare_extracts(lines)

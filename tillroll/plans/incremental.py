@@ -13,6 +13,10 @@ def merge_late_drops_job(spark: SparkSession, root: str) -> DataFrame:
     return merge.merge_late_drops(spark, root, scratch_path(spark, "line-store"))
 
 
+def late_line_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return merge.late_line_report(merge_late_drops_job(spark, root))
+
+
 def streaming_clean_lines_job(spark: SparkSession, root: str) -> DataFrame:
     return clean_stream.streaming_clean_lines(spark, root, scratch_path(spark, "stream"))
 
