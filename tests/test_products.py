@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tillroll.operators import extracts, products
-from tillroll.streaming.merge import late_line_report
+from tillroll.streaming.merge import late_line_report, merge_sources
 
 RAW = "invoice string, stock_code string, description string, quantity long, invoice_ts timestamp_ntz, price double, customer_id long, country string"
 
@@ -93,3 +93,14 @@ def test_late_lines_complete_their_day(spark):
             own = [a for d, a in arrived if d == day]
             want.append((day, arrival, (arrival - day).days, own.count(arrival), pytest.approx(100 * sum(a <= arrival for a in own) / len(own))))
     assert sorted(tuple(r) for r in got) == want
+
+
+def test_merges_write_only_their_months(spark, tmp_path):
+    def lines(source, *days):
+        return spark.createDataFrame([("1", "a", "cup", 1, _day(n), 1.0, 1, "x", source) for n in days], f"{RAW}, source string")
+
+    store = str(tmp_path / "store")
+    merge_sources(spark, lines("invoice_lines", 1, 1, 40), store)
+    merged = merge_sources(spark, lines("exports/2024-03-02/shard-1.csv", 40, 61), store)
+    assert {(r.invoice_ts, r.copies, r.first_source[:13]) for r in merged.collect()} == {(_day(1), 2, "invoice_lines"), (_day(40), 2, "invoice_lines"), (_day(61), 1, "exports/2024-")}
+    assert sorted(p.name for p in (tmp_path / "store" / "v1").glob("month=*")) == ["month=2024-02", "month=2024-03"]
