@@ -1,6 +1,7 @@
 """Scaling, silhouettes and Ward's tree against plain computation in memory."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tillroll.operators import clustering as K
@@ -69,3 +70,28 @@ def test_ward_with_many_equal_points_and_small_blocks(spark, monkeypatch):
     assert [m.height for m in merges] == pytest.approx(plain_ward_heights(x), abs=1e-9)
     assert merges[-1].size == len(x)
     assert sorted(c for m in merges for c in (m.left, m.right)) == list(range(2 * len(x) - 2))
+
+
+def test_ward_in_cells_of_space_equals_plain_ward(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    x = np.concatenate([draw.normal(size=(90, 2)), draw.normal(5, 0.1, (60, 2)), [[300.0, -40.0]]])
+    df, cols = points(spark, x)
+    made = []
+    chain = K._merge_in_cells
+    monkeypatch.setattr(K, "_merge_in_cells", lambda *a: made.append(chain(*a)) or made[-1])
+    merges = K.ward_merges(df, cols, "id", finish=60, cell_rows=40).collect()
+    assert made[0].where("a is not null").count() > 0
+    assert [m.height for m in merges] == pytest.approx(plain_ward_heights(x), abs=1e-9)
+    assert sorted(c for m in merges for c in (m.left, m.right)) == list(range(2 * len(x) - 2))
+
+
+def test_search_for_near_clusters_takes_many_visitors_in_slices(monkeypatch):
+    x = np.random.default_rng(7).normal(size=(500, 2))
+    clusters = pd.DataFrame({"cid": range(500), "size": 1 + np.arange(500) % 3, "a": x[:, 0], "b": x[:, 1]})
+    whole = K._closest(clusters, clusters[:40], ["a", "b"])
+    root, shapes = np.sqrt, []
+    monkeypatch.setattr(K, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(K.np, "sqrt", lambda v: shapes.append(v.shape) or root(v))
+    sliced = K._closest(clusters, clusters[:40], ["a", "b"])
+    assert max(rows for rows, _ in shapes) <= 64
+    assert all((p == q).all() for p, q in zip(whole, sliced, strict=True))
