@@ -95,3 +95,11 @@ def test_search_for_near_clusters_takes_many_visitors_in_slices(monkeypatch):
     sliced = K._closest(clusters, clusters[:40], ["a", "b"])
     assert max(rows for rows, _ in shapes) <= 64
     assert all((p == q).all() for p, q in zip(whole, sliced, strict=True))
+
+
+def test_silhouettes_copy_points_to_few_large_blocks(spark):
+    assert K._blocks(500_000, K._large_block(500_000)) < 32
+    draw = np.random.default_rng(8)
+    x, labels = draw.normal(size=(700, 2)), draw.integers(0, 3, 700)
+    df, cols = points(spark, x, a=labels)
+    assert K.silhouettes(df, cols, "id", ["a"])["a"] == pytest.approx(plain_silhouette(x, labels))
