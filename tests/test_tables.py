@@ -104,3 +104,8 @@ def test_fill_calendar_is_gap_free(spark, data_root):
 def test_require_schema_passes_on_legacy(spark, data_root):
     rows = etl.require_schema_job(spark, data_root).collect()
     assert len(rows) == 6 and all(r.passed for r in rows)
+
+
+def test_headline_facts_read_the_raw_lines_once(spark, data_root):
+    sources = eda.insight_summary_job(spark, data_root).inputFiles()
+    assert sources and not [f for f in sources if "invoice_lines" in f or "csv_drops" in f]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import sales, stats
 from tillroll.plans.inputs import clean_lines, lines_before_fences
+from tillroll.session import cut_lineage, scratch_path
 
 
 def dataset_overview_job(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +174,8 @@ def insight_summary(clean: DataFrame) -> DataFrame:
 
 
 def insight_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return insight_summary(clean_lines(spark, root))
+    """The clean lines are written once, as each fact reads them again."""
+    return insight_summary(cut_lineage(clean_lines(spark, root), "clean-lines"))
 
 
 def eda_report(clean: DataFrame) -> dict[str, DataFrame]:
@@ -215,7 +217,6 @@ def eda_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Write every table of the exploratory report, from one clean table, and
     return an index of its tables with their row counts."""
     from tillroll.plans.etl import run_clean_etl
-    from tillroll.session import cut_lineage, scratch_path
 
     clean = run_clean_etl(spark, root, scratch_path(spark, "clean-lines")).clean
     tables = eda_report(clean)
