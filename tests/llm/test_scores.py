@@ -122,3 +122,17 @@ def test_misspelled_stems():
     model = toxicity.ToxicityModel(build_automaton([], ["vequil"]))
     texts = pa.array(["vequilia", "vexuilia", "vquilia", "veqquilia", "vexxilia"])
     assert [row for row, *_ in model.hits(texts)] == [0, 1, 2, 3]
+
+
+def test_every_training_text_sets_the_weights_of_the_mixer(spark, monkeypatch):
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("made up"), F.col("id") % 50).alias("text"))
+    add, read = language_model._sum, []
+
+    def counted(rows, make):
+        if rows.columns == ["text"]:
+            read.append(rows.count())
+        return add(rows, make)
+
+    monkeypatch.setattr(language_model, "_sum", counted)
+    language_model.score_documents(docs, F.lit(True))
+    assert read == [24_000, 24_000]

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import words as W
 from tillroll.llm.context_mixing import END, REST, RunningText, Spelling, prefix_code
-from tillroll.llm.quality_rules import bounded_sample
 from tillroll.session import cut_lineage
 
 _SLICES = "slice long, doc_id {}, training boolean, n_bytes long, places binary, place int, word string"
@@ -33,7 +32,6 @@ _SCORES = "doc_id {}, training boolean, n_bytes long, n_tokens long, n_known lon
 KINDS = 8  # kinds of text with counts of their own: the most frequent ones, and the rest
 _OWN = 0.95  # weight of a kind's own counts against those of all texts
 COMMON = 1 << 14  # words with a number of their own
-MIXING_ROWS = 20_000  # texts that set the few weights of the mixer; all training texts are counted
 _BLOCK = 1 << 19  # numbers of an array that travel together
 _MEMORY = (math.inf, 3000.0, 300.0)  # words that the model counts for against the text's own words
 
@@ -251,7 +249,7 @@ def _fit_text(docs: DataFrame, learnt: DataFrame, names: list[str], totals: np.n
             n += len(text[0])
         return np.concatenate((own.weights.reshape(-1) * n, own.refined.reshape(-1), [n]))
 
-    _set_weights(model, _sum(bounded_sample(docs, MIXING_ROWS).select("text").coalesce(few), weights))
+    _set_weights(model, _sum(docs.select("text").coalesce(few), weights))
     return words, model, rare
 
 
