@@ -1,5 +1,7 @@
 """Laws of the jobs over the smallest test tables."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +111,10 @@ def test_require_schema_passes_on_legacy(spark, data_root):
 def test_headline_facts_read_the_raw_lines_once(spark, data_root):
     sources = eda.insight_summary_job(spark, data_root).inputFiles()
     assert sources and not [f for f in sources if "invoice_lines" in f or "csv_drops" in f]
+
+
+def test_report_writes_several_tables_at_a_time(spark, data_root, monkeypatch):
+    both, write = threading.Barrier(2, timeout=60), eda.cut_lineage
+    monkeypatch.setattr(eda, "eda_report", lambda clean: {"lines": clean, "customers": clean.select("customer_id").distinct()})
+    monkeypatch.setattr(eda, "cut_lineage", lambda df, name: both.wait() is not None and write(df, name))
+    assert [r.table for r in eda.eda_report_job(spark, data_root).collect()] == ["lines", "customers"]

@@ -6,6 +6,8 @@ table written once; the other jobs each return one table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tillroll.operators import sales, stats
 from tillroll.plans.inputs import clean_lines, lines_before_fences
 from tillroll.session import cut_lineage, scratch_path
 
+TABLES_AT_ONCE = 4
+
 
 def dataset_overview_job(spark: SparkSession, root: str) -> DataFrame:
     return stats.dataset_overview(clean_lines(spark, root))
@@ -215,10 +219,13 @@ def eda_report(clean: DataFrame) -> dict[str, DataFrame]:
 
 def eda_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Write every table of the exploratory report, from one clean table, and
-    return an index of its tables with their row counts."""
+    return an index of its tables with their row counts.
+
+    Several tables are written at a time, as most have steps that leave cores idle."""
     from tillroll.plans.etl import run_clean_etl
 
     clean = run_clean_etl(spark, root, scratch_path(spark, "clean-lines")).clean
     tables = eda_report(clean)
-    counts = [(name, cut_lineage(df, name).count()) for name, df in tables.items()]
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        counts = list(pool.map(lambda name: (name, cut_lineage(tables[name], name).count()), tables))
     return spark.createDataFrame(counts, "table string, rows bigint")
