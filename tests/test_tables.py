@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
-from tillroll.operators import cleaning
+from tillroll.operators import cleaning, quality
 from tillroll.plans import daily, eda, etl
 from tillroll.plans.inputs import clean_lines, raw_lines
 from tillroll.session import read_or_empty
@@ -39,6 +39,36 @@ def test_funnel_adds_up(spark, raw, data_root):
         assert per_step.get(row.step, 0) == row.removed
 
 
+def test_repeats_are_sought_after_the_shuffle(raw):
+    plan = cleaning.drop_exact_duplicates(raw)._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffle = next(i for i, step in enumerate(plan) if "Exchange" in step)
+    assert "Aggregate" in plan[shuffle - 1] and "Aggregate" not in plan[shuffle + 1]
+
+
+def test_steps_take_counted_lines(raw):
+    counted = cleaning.line_copies(raw).cache()
+    assert cleaning.cleaning_funnel(counted).collect() == cleaning.cleaning_funnel(raw).collect()
+    assert quality.consistency_audit(counted).collect() == quality.consistency_audit(raw).collect()
+    for step in (cleaning.clean_lines, cleaning.removed_lines):
+        assert step(counted).exceptAll(step(raw)).count() == step(raw).exceptAll(step(counted)).count() == 0
+
+
+def test_scorecard_finds_repeats_in_clean_lines(raw):
+    clean = cleaning.clean_lines(raw)
+    funnel = cleaning.cleaning_funnel(raw)
+    once = {r.dimension: r.after_pct for r in quality.quality_scorecard(raw, clean, funnel).collect()}
+    twice = {r.dimension: r.after_pct for r in quality.quality_scorecard(raw, clean.unionAll(clean), funnel).collect()}
+    assert once["uniqueness"] == 100 and twice["uniqueness"] == 50
+
+
+@pytest.mark.parametrize("job", [etl.clean_invoice_lines_job, etl.quality_scorecard_job])
+def test_raw_lines_are_shuffled_once(spark, data_root, monkeypatch, job):
+    calls, shuffle = [], cleaning.with_equal_lines_together
+    monkeypatch.setattr(cleaning, "with_equal_lines_together", lambda lines: calls.append(1) or shuffle(lines))
+    job(spark, data_root)
+    assert len(calls) == 1
+
+
 def test_clean_laws(spark, data_root):
     clean = clean_lines(spark, data_root)
     assert clean.columns == S.CLEAN_COLUMNS
@@ -64,6 +94,12 @@ def test_merge_order_does_not_matter(spark, raw, tmp_path):
     assert one_by_one.exceptAll(at_once).count() == 0 and at_once.exceptAll(one_by_one).count() == 0
 
 
+def test_first_merge_writes_without_another_shuffle(raw, spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(raw), "hint", lambda *_: pytest.fail("lines are shuffled again"))
+    few = raw.limit(50).cache()
+    assert merge.merge_sources(spark, few, str(tmp_path / "store")).agg(F.sum("copies")).first()[0] == 50
+
+
 def test_only_a_missing_table_is_empty(spark, tmp_path):
     assert read_or_empty(spark, str(tmp_path / "none"), "a int").count() == 0
     (tmp_path / "broken").mkdir()

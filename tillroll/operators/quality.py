@@ -13,6 +13,7 @@ from tillroll import schema as S
 from tillroll.functions.stats import money_sum
 from tillroll.functions.text import is_cancellation
 from tillroll.operators.cleaning import (
+    COPIES,
     STEP_CANCELLATIONS,
     STEP_DUPLICATES,
     STEP_GUESTS,
@@ -121,8 +122,17 @@ SCORECARD_DIMENSIONS = [
 ]
 
 
+def _counted_if_distinct(df: DataFrame) -> DataFrame:
+    """``df`` with one copy of each line, if no two lines have the same hash; otherwise as it is.
+
+    Only hashes are shuffled for this, far less than lines.
+    """
+    lines, hashes = df.agg(F.count(F.lit(1)), F.count_distinct(F.xxhash64(*S.LINE_COLUMNS))).first()
+    return df.withColumn(COPIES, F.lit(1)) if lines == hashes else df
+
+
 def _dimension_failures(df: DataFrame, prefix: str) -> DataFrame:
-    c = _weighted_counts(df.select(*S.LINE_COLUMNS))
+    c = _weighted_counts(df)
     return c.select(
         F.coalesce(F.col("rows"), F.lit(0)).alias(f"{prefix}rows"),
         *[
@@ -138,7 +148,7 @@ def quality_scorecard(raw: DataFrame, clean: DataFrame, funnel: DataFrame) -> Da
     """Completeness, validity, uniqueness and consistency before and after
     cleaning, with the lines the matching cleaning step removed."""
     before = _dimension_failures(raw, "b_")
-    after = _dimension_failures(clean, "a_")
+    after = _dimension_failures(_counted_if_distinct(clean.select(*S.LINE_COLUMNS)), "a_")
     removed = funnel.groupBy().pivot("step", [s for _, _, s in SCORECARD_DIMENSIONS]).agg(F.first("removed"))
     removed = removed.toDF(*[f"r_{k}" for _, k, _ in SCORECARD_DIMENSIONS])
     joined = before.crossJoin(after).crossJoin(removed)

@@ -84,9 +84,14 @@ def iqr_filter_job(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.iqr_filter(lines_before_fences(spark, root))
 
 
+def _counted_lines(raw: DataFrame) -> DataFrame:
+    """The distinct raw lines with their number of copies, written once for all steps that read them."""
+    return cut_lineage(cleaning.line_copies(raw), "counted-lines")
+
+
 def removed_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """The removed lines, written to a quarantine table."""
-    return cut_lineage(cleaning.removed_lines(raw_lines(spark, root)), "removed-lines")
+    return cut_lineage(cleaning.removed_lines(_counted_lines(raw_lines(spark, root))), "removed-lines")
 
 
 def cleaning_funnel_job(spark: SparkSession, root: str) -> DataFrame:
@@ -102,8 +107,8 @@ def consistency_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
-    raw = raw_lines(spark, root)
-    return quality.quality_scorecard(raw, cleaning.clean_lines(raw), cleaning.cleaning_funnel(raw))
+    lines = _counted_lines(raw_lines(spark, root))
+    return quality.quality_scorecard(lines, cleaning.clean_lines(lines), cleaning.cleaning_funnel(lines))
 
 
 @dataclass
@@ -131,20 +136,22 @@ def run_clean_etl(
     The clean table is overwritten at ``clean_path`` (and the removed lines
     at ``quarantine_path`` when given); the returned clean frame is the
     table read back from storage, so downstream work starts from the
-    written data rather than recomputing the cleaning.  Audit, null report,
+    written data rather than recomputing the cleaning.  The raw lines are
+    shuffled once, to count equal ones; every step starts from these counts.  Audit, null report,
     funnel and validation are written under the checkpoint folder.
     """
     raw = raw_lines(spark, root)
-    audit = cut_lineage(quality.consistency_audit(raw), "audit")
+    lines = _counted_lines(raw)
+    audit = cut_lineage(quality.consistency_audit(lines), "audit")
     nulls = cut_lineage(quality.null_report(raw), "nulls")
-    clean_store.write_clean(cleaning.clean_lines(raw), clean_path, fmt)
+    clean_store.write_clean(cleaning.clean_lines(lines), clean_path, fmt)
     reread = clean_store.read_clean(spark, clean_path, fmt)
     removed = None
     if quarantine_path is not None:
-        removed = cleaning.removed_lines(raw)
+        removed = cleaning.removed_lines(lines)
         removed.write.mode("overwrite").parquet(quarantine_path)
         removed = spark.read.parquet(quarantine_path)
-    funnel = cut_lineage(cleaning.cleaning_funnel(raw).coalesce(1), "funnel")
+    funnel = cut_lineage(cleaning.cleaning_funnel(lines).coalesce(1), "funnel")
     return CleanRun(
         clean=reread,
         audit=audit,
