@@ -15,10 +15,13 @@ recorded (the rerun skips it), so reruns and resumes give the same table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
+from tillroll.operators.cleaning import BASKET_COLUMNS
 from tillroll.session import read_or_empty
 from tillroll.sources import raw as R
 
@@ -67,9 +70,13 @@ def merge_sources(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
     if not found:
         return _read_months(spark, store, versions)
     months = sorted({r["month"] for r in found})
-    batch = pending.groupBy(*S.LINE_COLUMNS).agg(
+    # One shuffle brings equal lines together and deals each month to several tasks, which also write it.
+    slices = math.ceil(4 * int(spark.conf.get("spark.sql.shuffle.partitions")) / len(months))
+    place = F.pmod(F.xxhash64(*BASKET_COLUMNS), F.lit(slices)).alias("_slice")
+    placed = pending.select(*S.LINE_COLUMNS, "source", month, place).repartition("month", "_slice")
+    batch = placed.groupBy("month", "_slice", *S.LINE_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"), F.min(source_order()).alias("_first")
-    ).select(*S.LINE_COLUMNS, "copies", F.col("_first.f").alias("first_source"))
+    ).select(*S.LINE_COLUMNS, "copies", F.col("_first.f").alias("first_source"), "month")
     touched = {m: v for m, v in versions.items() if m in months}
     merged = batch
     if touched:
@@ -84,9 +91,10 @@ def merge_sources(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
             .otherwise(F.col("b.first_source"))
             .alias("first_source"),
         )
+        # Few files for each month, and several tasks for a large one.
+        merged = merged.select("*", month).hint("rebalance", "month")
     new_version = max(versions.values(), default=-1) + 1
-    # Few files for each month, and several tasks for a large one.
-    merged.select("*", month).hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{store}/v{new_version}")
+    merged.write.mode("overwrite").partitionBy("month").parquet(f"{store}/v{new_version}")
     # One file, so that a stop records all of these sources or none.
     entries = spark.createDataFrame([(s, new_version, months) for s in sorted({r["source"] for r in found})], LEDGER_SCHEMA)
     entries.coalesce(1).write.mode("append").parquet(f"{store}/ledger")
