@@ -35,3 +35,9 @@ def test_streams_equal_the_batch_jobs(spark, data_root, split_root, tmp_path):
     days = clean_stream.streaming_daily_metrics(spark, split_root, work)
     rounded = [F.col("date"), *[F.round(c, 6).alias(c) for c in days.columns[1:]]]  # sums may end in other digits
     assert_same(days.select(rounded), ts.daily_metrics(wanted).select(rounded))
+
+
+def test_a_backlog_of_many_files_is_one_batch(spark, data_root, tmp_path):
+    spark.read.parquet(f"{data_root}/{S.LEGACY_TABLE}.parquet").limit(90).repartition(9).write.parquet(f"{tmp_path}/{S.LEGACY_TABLE}.parquet")
+    clean_stream.start_clean_stream(spark, str(tmp_path), S.LEGACY_TABLE, f"{tmp_path}/clean", f"{tmp_path}/progress").awaitTermination()
+    assert [p.name for p in (tmp_path / "progress" / "commits").iterdir() if p.name.isdigit()] == ["0"]

@@ -41,7 +41,7 @@ def _clean_rows(batch: DataFrame) -> DataFrame:
 def _append_new_lines(table: str, to_lines: Callable[[DataFrame], DataFrame]):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = cut_lineage(_clean_rows(to_lines(batch)).dropDuplicates(S.LINE_COLUMNS), "batch")
+        fresh = cut_lineage(cleaning.with_equal_lines_together(_clean_rows(to_lines(batch))).dropDuplicates(S.LINE_COLUMNS), "batch")
         months = fresh.select("year", "month").distinct().collect()
         existing = _in_months(read_or_empty(spark, table, S.CLEAN_SCHEMA), months)
         same = reduce(and_, [fresh[c].eqNullSafe(existing[c]) for c in S.LINE_COLUMNS])
@@ -55,9 +55,11 @@ def _in_months(lines: DataFrame, months: Iterable[tuple[int, int]]) -> DataFrame
     return lines.where(reduce(or_, [(F.col("year") == y) & (F.col("month") == m) for y, m in months], F.lit(False)))
 
 
-def start_clean_stream(spark: SparkSession, root: str, source: str, table: str, checkpoint: str, files: int = 8) -> StreamingQuery:
-    """Cleans what is new in one source table of ``root``, ``files`` files in each batch, and then stops.
+def start_clean_stream(spark: SparkSession, root: str, source: str, table: str, checkpoint: str, files: int | None = None) -> StreamingQuery:
+    """Cleans what is new in one source table of ``root`` and then stops.
 
+    All new files make one batch, or ``files`` of them. Each batch is compared with
+    the clean lines of its months, so a backlog in many batches reads the clean table many times.
     Started again with the same checkpoint folder it goes on where it stopped.
     """
     schema, to_lines = {
@@ -67,7 +69,10 @@ def start_clean_stream(spark: SparkSession, root: str, source: str, table: str,
     }[source]
     # A stream takes a table that is one file only by a pattern.
     path = raw.table_path(root, source)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(f"{path[:-1]}[{path[-1]}]")
+    reader = spark.readStream.schema(schema)
+    if files is not None:
+        reader = reader.option("maxFilesPerTrigger", files)
+    stream = reader.parquet(f"{path[:-1]}[{path[-1]}]")
     writer = stream.writeStream.foreachBatch(_append_new_lines(table, to_lines))
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
@@ -97,7 +102,7 @@ def start_daily_stream(spark: SparkSession, clean_table: str, daily_table: str,
     )
 
 
-def streaming_clean_lines(spark: SparkSession, root: str, work: str, files: int = 8) -> DataFrame:
+def streaming_clean_lines(spark: SparkSession, root: str, work: str, files: int | None = None) -> DataFrame:
     """Runs the cleaning streams of all sources until nothing is new, and returns the clean table."""
     for source in (S.LEGACY_TABLE, S.CURRENT_TABLE, S.CSV_DROPS_TABLE):
         start_clean_stream(spark, root, source, f"{work}/clean", f"{work}/checkpoint-{source}", files).awaitTermination()
