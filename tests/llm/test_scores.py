@@ -3,13 +3,14 @@
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tillroll.llm import language_model, quality_rules, rule_cascade, toxicity
+from tillroll.llm import language_model, quality_rules, rule_cascade, text_statistics, toxicity
 from tillroll.llm.fuzzy_lexicon import build_automaton
 
 
@@ -136,3 +137,12 @@ def test_every_training_text_sets_the_weights_of_the_mixer(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_sum", counted)
     language_model.score_documents(docs, F.lit(True))
     assert read == [24_000, 24_000]
+
+
+def test_statistics_of_much_text_take_little_memory():
+    texts = pa.array(["some words, and others " * 400] * 600)
+    tracemalloc.start()
+    text_statistics.measure(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24 << 20

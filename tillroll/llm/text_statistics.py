@@ -43,7 +43,7 @@ def _repeats(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 def measure(texts: pa.Array) -> np.ndarray:
     """A row of the statistics NAMES for each text; zeros for a null or empty one."""
     parts = [np.zeros((0, len(NAMES)))]
-    for _, part in W.slices(texts, 2 << 20):
+    for _, part in W.slices(texts, 1 << 19):
         data, offsets = W.text_bytes(part)
         starts, ends, first = W.find_words(data, offsets)
         hashes = W.word_hashes(data, starts, ends)
