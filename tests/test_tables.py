@@ -39,6 +39,13 @@ def test_funnel_adds_up(spark, raw, data_root):
         assert per_step.get(row.step, 0) == row.removed
 
 
+def test_clean_lines_do_not_go_back_to_the_exports(spark, raw, data_root):
+    clean = clean_lines(spark, data_root)
+    assert not [f for f in clean.inputFiles() if data_root in f]
+    wanted = cleaning.clean_lines(raw)
+    assert clean.exceptAll(wanted).count() == wanted.exceptAll(clean).count() == 0
+
+
 def test_repeats_are_sought_after_the_shuffle(raw):
     plan = cleaning.drop_exact_duplicates(raw)._jdf.queryExecution().executedPlan().toString().splitlines()
     shuffle = next(i for i, step in enumerate(plan) if "Exchange" in step)
