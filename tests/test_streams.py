@@ -1,5 +1,7 @@
 """The cleaning streams against the batch jobs, over source tables of several files."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tillroll import schema as S
 from tillroll.operators import cleaning
 from tillroll.operators import timeseries as ts
 from tillroll.plans.inputs import raw_lines
+from tillroll.session import checkpoint_dir
 from tillroll.streaming import clean_stream
 
 
@@ -41,3 +44,9 @@ def test_a_backlog_of_many_files_is_one_batch(spark, data_root, tmp_path):
     spark.read.parquet(f"{data_root}/{S.LEGACY_TABLE}.parquet").limit(90).repartition(9).write.parquet(f"{tmp_path}/{S.LEGACY_TABLE}.parquet")
     clean_stream.start_clean_stream(spark, str(tmp_path), S.LEGACY_TABLE, f"{tmp_path}/clean", f"{tmp_path}/progress").awaitTermination()
     assert [p.name for p in (tmp_path / "progress" / "commits").iterdir() if p.name.isdigit()] == ["0"]
+
+
+def test_a_batch_is_written_to_the_clean_table_only(spark, data_root, tmp_path):
+    before = os.listdir(checkpoint_dir(spark))
+    clean_stream.start_clean_stream(spark, data_root, S.LEGACY_TABLE, f"{tmp_path}/clean", f"{tmp_path}/progress").awaitTermination()
+    assert os.listdir(checkpoint_dir(spark)) == before

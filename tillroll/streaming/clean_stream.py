@@ -4,9 +4,8 @@ metrics.
 Each source table is read as a stream of its Parquet files, legacy extract
 first, late CSV exports last.  ``start_clean_stream`` applies steps 3.1, 3.3
 and 3.4 and the 3.6 columns to each micro-batch, then appends only lines
-not yet in the clean table: repeats are removed inside the batch and by an
-anti-join (null-safe on the eight line columns, pruned to the batch's
-months) against the table, which is partitioned by month.  No watermark
+not yet in the clean table: the batch is grouped by line together with the
+stored lines of its months, as the table is partitioned by month.  No watermark
 drops late lines, and a batch that is re-run after a stop appends nothing
 twice.  The outlier fences need the whole table and are not applied.
 
@@ -20,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,23 +28,29 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll import schema as S
 from tillroll.operators import cleaning
 from tillroll.operators import timeseries as ts
-from tillroll.session import cut_lineage, read_or_empty
+from tillroll.session import read_or_empty
 from tillroll.sources import raw
 
 
-def _clean_rows(batch: DataFrame) -> DataFrame:
+def _sale_lines(batch: DataFrame) -> DataFrame:
     rows = cleaning.drop_invalid_lines(cleaning.drop_null_customers(cleaning.drop_cancellations(batch)))
-    return cleaning.line_features(rows.select(*S.LINE_COLUMNS)).select(*S.CLEAN_COLUMNS)
+    return rows.select(*S.LINE_COLUMNS, F.year("invoice_ts").alias("year"), F.month("invoice_ts").alias("month"))
 
 
 def _append_new_lines(table: str, to_lines: Callable[[DataFrame], DataFrame]):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = cut_lineage(cleaning.with_equal_lines_together(_clean_rows(to_lines(batch))).dropDuplicates(S.LINE_COLUMNS), "batch")
-        months = fresh.select("year", "month").distinct().collect()
-        existing = _in_months(read_or_empty(spark, table, S.CLEAN_SCHEMA), months)
-        same = reduce(and_, [fresh[c].eqNullSafe(existing[c]) for c in S.LINE_COLUMNS])
-        fresh.join(existing, same, "left_anti").write.mode("append").partitionBy("year", "month").parquet(table)
+        lines = _sale_lines(to_lines(batch))
+        months = lines.select("year", "month").distinct().collect()
+        if not months:
+            return
+        stored = _in_months(read_or_empty(spark, table, S.CLEAN_SCHEMA), months).select(*lines.columns, F.lit(True).alias("stored"))
+        # One shuffle brings equal lines together and deals each month to several tasks, which also write it.
+        place = cleaning.month_slice(spark, len(months)).alias("slice")
+        placed = lines.withColumn("stored", F.lit(False)).unionByName(stored).select("*", place).repartition("year", "month", "slice")
+        found = placed.groupBy("year", "month", "slice", *S.LINE_COLUMNS).agg(F.max("stored").alias("stored"))
+        fresh = cleaning.line_features(found.where("not stored").select(*S.LINE_COLUMNS)).select(*S.CLEAN_COLUMNS)
+        fresh.write.mode("append").partitionBy("year", "month").parquet(table)
 
     return write_batch
 

@@ -15,13 +15,11 @@ recorded (the rerun skips it), so reruns and resumes give the same table.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import schema as S
-from tillroll.operators.cleaning import BASKET_COLUMNS
+from tillroll.operators.cleaning import month_slice
 from tillroll.session import read_or_empty
 from tillroll.sources import raw as R
 
@@ -71,9 +69,7 @@ def merge_sources(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
         return _read_months(spark, store, versions)
     months = sorted({r["month"] for r in found})
     # One shuffle brings equal lines together and deals each month to several tasks, which also write it.
-    slices = math.ceil(4 * int(spark.conf.get("spark.sql.shuffle.partitions")) / len(months))
-    place = F.pmod(F.xxhash64(*BASKET_COLUMNS), F.lit(slices)).alias("_slice")
-    placed = pending.select(*S.LINE_COLUMNS, "source", month, place).repartition("month", "_slice")
+    placed = pending.select(*S.LINE_COLUMNS, "source", month, month_slice(spark, len(months)).alias("_slice")).repartition("month", "_slice")
     batch = placed.groupBy("month", "_slice", *S.LINE_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"), F.min(source_order()).alias("_first")
     ).select(*S.LINE_COLUMNS, "copies", F.col("_first.f").alias("first_source"), "month")
